@@ -72,13 +72,17 @@ def incomplete_windows(stats: DataFrame, n: int, keys: Sequence[str] = ()) -> Da
     return out.filter((F.col("months") < n) | F.col("null_start") | F.col("zero_start") | F.col("null_end"))
 
 
-def trend_summary(stats: DataFrame, keys: Sequence[str] = (), ordered: bool = True) -> DataFrame:
+def trend_summary(stats: DataFrame, keys: Sequence[str] = (), ordered: bool = True,
+                  keep_region: bool = False) -> DataFrame:
     """The trend summary: prices to whole units, percentages and means to one place.
 
     Ordered by the rounded change, biggest riser first, NULLs last, then zip.
+    ``keep_region`` keeps the REGION label, which tells apart regions that
+    show the same zip.
     """
     out = stats.select(
         *keys,
+        *(["REGION"] if keep_region else []),
         zip_from_region("REGION").alias("zip"),
         F.col("months"),
         round_half_even("start_price", 0).alias("start_price"),
