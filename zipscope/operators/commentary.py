@@ -84,8 +84,8 @@ class TableDigestClient:
     prompt and writes four findings naming ZIP codes.
 
     It needs no server, so batch runs and tests work where no model is
-    reachable; the findings are plain facts from the table (largest rise,
-    largest fall, most sales, most inventory).
+    reachable; the findings are plain facts from the table (highest and
+    lowest price change, most sales, most inventory).
     """
 
     def generate(self, model: str, prompt: str) -> str:
@@ -97,8 +97,8 @@ class TableDigestClient:
         if priced:
             up = max(priced, key=lambda r: (r["pct_change"], r["zip"]))
             down = min(priced, key=lambda r: (r["pct_change"], r["zip"]))
-            out.append(f"- ZIP {up['zip']} rose the most, {up['pct_change']}% over its window.")
-            out.append(f"- ZIP {down['zip']} had the weakest change, {down['pct_change']}% over its window.")
+            out.append(f"- ZIP {up['zip']} had the highest price change, {up['pct_change']}% over its window.")
+            out.append(f"- ZIP {down['zip']} had the lowest price change, {down['pct_change']}% over its window.")
         sold = [r for r in rows if r["avg_homes_sold"] is not None]
         if sold:
             top = max(sold, key=lambda r: (r["avg_homes_sold"], r["zip"]))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from zipscope.functions.expressions import snapshot_date_of
 from zipscope.operators import snapshots as SN
+from zipscope.operators import markets_report as MR
 from zipscope.operators import summaries as S
 from zipscope.operators.filters import filter_market
 from zipscope.operators.windows import last_n_rows, window_input
@@ -113,3 +114,39 @@ def snapshot_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     out = S.trend_summary(stats, ["source_file"], ordered=False)
     return (join_small(out, files, "source_file", "left")
             .select("source_file", "snapshot_date", *[c for c in out.columns if c != "source_file"]))
+
+
+def snapshot_publication_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SN.publication_times(_tracker(spark, data_dir))
+
+
+def _watch(spark: SparkSession, data_dir: str):
+    from zipscope.plans.markets import watchlist_rows
+    tracker = newest_snapshot(_tracker(spark, data_dir))
+    wl = read_table(spark, data_dir, "market_watchlist")
+    return watchlist_rows(tracker, wl), wl
+
+
+def zip_market_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    tagged, _ = _watch(spark, data_dir)
+    return MR.zip_membership(tagged)
+
+
+def watchlist_market_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    tagged, wl = _watch(spark, data_dir)
+    return MR.market_check(tagged, wl)
+
+
+def _watch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from zipscope.plans.markets import watchlist_stats
+    wl = read_table(spark, data_dir, "market_watchlist")
+    stats = watchlist_stats(newest_snapshot(_tracker(spark, data_dir)), wl)
+    return S.trend_summary(stats, ["market"], ordered=False, keep_region=True)
+
+
+def top_price_movers_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MR.top_movers(_watch_summary(spark, data_dir))
+
+
+def approx_price_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MR.change_quartiles(_watch_summary(spark, data_dir))
