@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from zipscope.functions.expressions import is_blank, utc_iso_text
 from zipscope.operators.ordered import prior_max
 
-ENTRY_ORDER = F.struct(F.col("generated_at"), F.col("id"))
+def entry_order():
+    """Newest entry first: the later time, then the higher id."""
+    return F.struct(F.col("generated_at"), F.col("id"))
 
 # A finding line: optional white space, then '-', '*' or a bullet (U+2022)
 # and white space, or digits with '.' or ')' and white space.
@@ -36,7 +38,7 @@ def latest_insight(log: DataFrame) -> DataFrame:
 
 def latest_per_market(log: DataFrame) -> DataFrame:
     """Each named market's newest entry; entries with no market are skipped."""
-    best = F.max_by(F.struct("id", "generated_at", "insights"), ENTRY_ORDER)
+    best = F.max_by(F.struct("id", "generated_at", "insights"), entry_order())
     return (log.filter(F.col("market").isNotNull())
             .groupBy("market").agg(best.alias("_e"))
             .select("market", "_e.id", "_e.generated_at", "_e.insights"))

@@ -17,12 +17,13 @@ from zipscope.schemas import WINDOW_COLUMNS
 # Newest period first; rows tied on the period go to the higher price, then
 # more sales, then more inventory, NULLs last, so the order is the same on
 # any input order and partitioning.
-RECENCY_ORDER = [
-    F.col("PERIOD_BEGIN").desc(),
-    F.col("MEDIAN_SALE_PRICE").desc_nulls_last(),
-    F.col("HOMES_SOLD").desc_nulls_last(),
-    F.col("INVENTORY").desc_nulls_last(),
-]
+def recency_order() -> list[Column]:
+    return [
+        F.col("PERIOD_BEGIN").desc(),
+        F.col("MEDIAN_SALE_PRICE").desc_nulls_last(),
+        F.col("HOMES_SOLD").desc_nulls_last(),
+        F.col("INVENTORY").desc_nulls_last(),
+    ]
 
 
 def window_input(df: DataFrame, property_type: str | Column | None,
@@ -49,7 +50,7 @@ def window_input(df: DataFrame, property_type: str | Column | None,
 
 def recency_rank(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``rn``: 1, 2, 3 ... per (keys, REGION) from the newest period back."""
-    w = Window.partitionBy(*keys, "REGION").orderBy(*RECENCY_ORDER)
+    w = Window.partitionBy(*keys, "REGION").orderBy(*recency_order())
     return df.withColumn("rn", F.row_number().over(w))
 
 

@@ -177,7 +177,7 @@ def latest_insight_stream(spark: SparkSession, log_landing: str, base: str) -> D
     """
     schema = T.StructType([*INSIGHT_LOG_SCHEMA.fields])
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(log_landing)
-    best = F.max_by(F.struct("id", "generated_at", "model", "insights"), I.ENTRY_ORDER)
+    best = F.max_by(F.struct("id", "generated_at", "model", "insights"), I.entry_order())
     latest = stream.groupBy("market").agg(best.alias("_e")).select(
         "market", "_e.id", "_e.generated_at", "_e.model", "_e.insights")
     out = f"{base}/latest"
