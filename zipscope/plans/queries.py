@@ -9,7 +9,6 @@ functions they call take DataFrames and parameters, for use on any tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zipscope.operators import summaries as S
 from zipscope.operators.filters import filter_market
