@@ -154,3 +154,30 @@ def test_zip_mentions(spark, data_dir):
                 expected.add((r.id, r.market, tok, tok in zips.get(r.market, set())))
     got = {(r.id, r.market, r.token, r.in_summary) for r in IR.insight_zip_mentions(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_market_monthly_activity(spark, data_dir):
+    t = _tracker(data_dir)
+    t = t[t.d == t.d.max()]
+    wl = pd.read_parquet(f"{data_dir}/market_watchlist.parquet")
+    expected = {}
+    for w in wl.itertuples():
+        m = t[(t.STATE_CODE == w.state_code) & t.PARENT_METRO_REGION.notna()
+              & t.PARENT_METRO_REGION.fillna("").str.lower().str.contains(w.metro_word.lower(), regex=False)
+              & (t.PROPERTY_TYPE == w.property_type) & t.REGION.notna() & t.PERIOD_BEGIN.notna()]
+        for month, g in m.groupby("PERIOD_BEGIN"):
+            prices = sorted(v for v in g.MEDIAN_SALE_PRICE if v == v and v is not None)
+            expected[(w.market, month)] = (g.REGION.nunique(), g.HOMES_SOLD.sum(min_count=1),
+                                           g.INVENTORY.sum(min_count=1), prices)
+    got = {(r.market, r.month): r for r in R.market_monthly_activity(spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    for k, (zips, sold, inv, prices) in expected.items():
+        r = got[k]
+        assert r.zips == zips
+        for a, b in ((r.homes_sold, sold), (r.inventory, inv)):
+            assert (a is None and b != b) or math.isclose(a, b, rel_tol=1e-9)
+        if prices:
+            ranks = [i + 1 for i, v in enumerate(prices) if v == r.median_zip_price]
+            assert ranks and any(abs(rk - 0.5 * len(prices)) <= max(1, 0.01 * len(prices)) for rk in ranks)
+        else:
+            assert r.median_zip_price is None

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zipscope.functions.expressions import nan_to_null
+
 MOVERS_PER_SIDE = 5
 
 
@@ -89,3 +91,19 @@ def kpi_summary(stats: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("latest_inventory").alias("inventory"),
         F.max("end_period").alias("latest_period"),
     )
+
+
+def monthly_activity(tagged: DataFrame) -> DataFrame:
+    """Per (market, month) of market rows of each market's own property type:
+    ZIPs reporting, total homes sold and inventory, and the approximate
+    median of the ZIPs' median sale prices.
+
+    ``tagged`` is tracker rows joined to their markets (with ``_w_type``).
+    """
+    typed = tagged.filter(F.coalesce(F.col("PROPERTY_TYPE") == F.col("_w_type"), F.lit(False))
+                          & F.col("REGION").isNotNull() & F.col("PERIOD_BEGIN").isNotNull())
+    return (typed.groupBy("market", F.col("PERIOD_BEGIN").alias("month"))
+            .agg(F.count_distinct("REGION").alias("zips"),
+                 F.sum(nan_to_null("HOMES_SOLD")).alias("homes_sold"),
+                 F.sum(nan_to_null("INVENTORY")).alias("inventory"),
+                 F.percentile_approx(nan_to_null("MEDIAN_SALE_PRICE"), 0.5, 10000).alias("median_zip_price")))

@@ -150,3 +150,9 @@ def top_price_movers_per_market(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_price_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return MR.change_quartiles(_watch_summary(spark, data_dir))
+
+
+def market_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-by-month activity of every watched market in the newest snapshot."""
+    tagged, _ = _watch(spark, data_dir)
+    return MR.monthly_activity(tagged)
