@@ -119,3 +119,20 @@ def test_prompts_hold_their_table(spark, sf001):
         assert f"newest {wl[market].window_rows} monthly" in p.prompt
         assert wl[market].metro_word in p.prompt and wl[market].property_type in p.prompt
         assert "zip,months,start_price" in p.prompt and "3 to 4" in p.prompt
+
+
+def test_ingest_watchlist_replaces_only_listed_markets(spark, sf001):
+    from pyspark.sql import functions as F
+    from zipscope.plans.landing import ingest_markets
+    from zipscope.sources.tracker import newest_snapshot, read_table
+    rows = newest_snapshot(read_table(spark, sf001, "zip_tracker"))
+    wl = read_table(spark, sf001, "market_watchlist")
+    path = f"{run_dir(spark, 'watch')}/table"
+    full = ingest_markets(rows, wl, path)
+    counts = {r.market: r["count"] for r in full.groupBy("market").count().collect()}
+    again = ingest_markets(rows, wl.filter(F.col("market") == "miami"), path)
+    assert {r.market: r["count"] for r in again.groupBy("market").count().collect()} == counts
+    # The same market now pointed at a word that matches nothing: its rows go, others stay.
+    gone = wl.filter(F.col("market") == "miami").withColumn("metro_word", F.lit("no such metro"))
+    after = {r.market: r["count"] for r in ingest_markets(rows, gone, path).groupBy("market").count().collect()}
+    assert "miami" not in after and after == {k: v for k, v in counts.items() if k != "miami"}
