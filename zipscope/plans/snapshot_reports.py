@@ -156,3 +156,17 @@ def market_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-month activity of every watched market in the newest snapshot."""
     tagged, _ = _watch(spark, data_dir)
     return MR.monthly_activity(tagged)
+
+
+def zip_change_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ZIP's rank by window price change in every snapshot file's summary.
+
+    Rank 1 is the biggest riser of that file's summary (ties share a rank);
+    ZIPs without a change are left out.  The window is per file, and a
+    file's summary holds one row per ZIP of the market.
+    """
+    from pyspark.sql import Window
+    hist = snapshot_trend_history(spark, data_dir).filter(F.col("pct_change").isNotNull())
+    w = Window.partitionBy("source_file").orderBy(F.col("pct_change").desc())
+    return hist.select("source_file", "snapshot_date", "zip", "pct_change",
+                       F.rank().over(w).alias("rank"))
