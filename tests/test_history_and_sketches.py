@@ -191,3 +191,23 @@ def test_parameterized_sql_window_equals_dataframe_window(spark, data_dir):
     a = last_n_rows_sql(rows, "All Residential", 12).drop("rn")
     b = last_n_rows(window_input(rows, "All Residential"), 12).drop("rn")
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_history_merge_file_by_file_equals_merge_at_once(spark, sf001):
+    from pyspark.sql import functions as F
+    from zipscope.plans.history import merge_files
+    from zipscope.session import run_dir
+    from zipscope.sources.tracker import read_table
+    tracker = read_table(spark, sf001, "zip_tracker")
+    base = run_dir(spark, "hist")
+    # Land in landing order: the partial, older-dated file arrives last.
+    for name in ["zip_tracker/2026-02-09/tracker.tsv.gz", "zip_tracker/2026-03-02/tracker.tsv.gz",
+                 "zip_tracker/2026-02-23/tracker.tsv.gz"]:
+        step = merge_files(spark, base, tracker.filter(F.col("source_file") == name))
+    again = merge_files(spark, base, tracker)
+    whole = R.upsert_tracker_history(spark, sf001)
+    key = lambda r: tuple(str(x) for x in r)
+    assert sorted(map(tuple, step.collect()), key=key) == sorted(map(tuple, whole.collect()), key=key)
+    assert again.count() == step.count()
+    ledger = spark.read.parquet(f"{base}/merged_files").collect()
+    assert len(ledger) == 3

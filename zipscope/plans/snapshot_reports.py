@@ -82,7 +82,10 @@ def zip_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_tracker_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SN.upsert_history(_tracker(spark, data_dir))
+    """Merge every snapshot file into a fresh history table with its ledger of merged files."""
+    from zipscope.plans.history import merge_files
+    from zipscope.session import run_dir
+    return merge_files(spark, run_dir(spark, "history"), _tracker(spark, data_dir))
 
 
 def market_extract_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
