@@ -66,8 +66,18 @@ def duplicate_period_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_tracker_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-file problem counts; the quarantine and clean rows come from the operator."""
-    counts, _, _ = SN.validate_tracker_rows(_tracker(spark, data_dir))
+    """Quarantine unplaceable rows, pass the others on, and return per-file problem counts.
+
+    The quarantine (rows without REGION or PERIOD_BEGIN, with their reason)
+    and the clean rows (NaN as NULL) are written split by file under a
+    fresh folder of the shared folder.
+    """
+    from zipscope.session import run_dir
+    from zipscope.sources import files as FS
+    base = run_dir(spark, "validated")
+    counts, quarantine, clean = SN.validate_tracker_rows(_tracker(spark, data_dir))
+    FS.replace_partitions(quarantine, f"{base}/quarantine", ["source_file"])
+    FS.replace_partitions(clean, f"{base}/clean", ["source_file"])
     return counts
 
 
