@@ -16,7 +16,7 @@ from zipscope.functions.expressions import nan_to_null, snapshot_date_of
 from zipscope.operators.snapshots import merge_dated
 from zipscope.schemas import DOUBLE_COLUMNS, TRACKER_NAMES
 from zipscope.session import join_small
-from zipscope.streaming.snapshots import read_or_empty
+from zipscope.sources.files import read_or_empty
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),

@@ -24,11 +24,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from zipscope.functions.expressions import snapshot_date_of
 from zipscope.operators.filters import filter_market
 from zipscope.sources import files as FS
+from zipscope.sources.files import read_or_empty
 from zipscope.sources.insight_log import read_log
 from zipscope.sources.tracker import tracker_columns
 
@@ -48,16 +48,6 @@ INSIGHT_LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A Parquet table read with ``schema``, or an empty one when it is absent."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def snapshot_stream(spark: SparkSession, landing: str, schema: T.StructType,
                     files_per_trigger: int = 1) -> DataFrame:
     """The landing folder as a stream of rows, oldest files first."""
