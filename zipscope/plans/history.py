@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from zipscope.functions.expressions import nan_to_null, snapshot_date_of
 from zipscope.operators.snapshots import merge_dated
 from zipscope.schemas import DOUBLE_COLUMNS, TRACKER_NAMES
-from zipscope.session import join_small
 from zipscope.sources.files import read_or_empty
 
 LEDGER_SCHEMA = T.StructType([
@@ -38,8 +37,8 @@ def merge_files(spark: SparkSession, base: str, tracker: DataFrame) -> DataFrame
     """Merge the files of ``tracker`` not yet merged into the history at ``base``.
 
     Returns the current history.  The new files' names come from one
-    distinct pass (one row per file); the history and the new rows meet in
-    one keyed aggregate.
+    distinct pass (one row per file) and become a filter pushed into the
+    scan; the history and the new rows meet in one keyed aggregate.
     """
     ledger = read_or_empty(spark, f"{base}/merged_files", LEDGER_SCHEMA)
     files = tracker.select("source_file").distinct()
@@ -48,7 +47,7 @@ def merge_files(spark: SparkSession, base: str, tracker: DataFrame) -> DataFrame
     version = current_version(spark, base)
     if not names:
         return read_history(spark, base)
-    rows = join_small(tracker, new_files, "source_file", "left_semi").filter(
+    rows = tracker.filter(F.col("source_file").isin(names)).filter(
         F.col("REGION").isNotNull() & F.col("PROPERTY_TYPE").isNotNull() & F.col("PERIOD_BEGIN").isNotNull())
     dated = rows.select(snapshot_date_of("source_file").alias("snapshot_date"),
                         *[nan_to_null(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in TRACKER_NAMES])
