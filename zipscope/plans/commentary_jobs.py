@@ -61,7 +61,7 @@ def log_replies(spark: SparkSession, log_path: str, replies: DataFrame, run_time
     """Append stored replies to the log, all or nothing; return the new log rows."""
     if replies.filter(F.col("insights").isNull()).limit(1).count():
         raise GenerationError("a reply is missing; nothing was logged")
-    when = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    when = run_time or dt.datetime.now(dt.timezone.utc)
     return append_entries(spark, log_path, replies.select("market", "model", "insights"), when)
 
 

@@ -33,7 +33,7 @@ from zipscope.streaming.snapshots import (INSIGHT_LEDGER_SCHEMA, RefreshPaths, l
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def market_insight_step(paths: RefreshPaths, word: str, property_type: str, n: int, model: str,
