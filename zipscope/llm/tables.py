@@ -20,13 +20,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def id_filter(ids: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bitmap of fixed size that holds every id of a column.
+def id_filter(ids: DataFrame, column: str, bits: int = FILTER_BITS, hashed: bool = False) -> np.ndarray:
+    """A bitmap of fixed size that holds every id of a column at its :func:`filter_slot`.
 
     A scan can skip rows whose id is surely absent. Other rows may pass too, the more the more
-    ids there are, so an exact join follows wherever this is used.
+    ids there are, so an exact join follows wherever this is used. ``hashed`` ids are hashes already
+    and stand at their lowest bits.
     """
-    at = F.pmod(F.xxhash64(column), F.lit(bits)) + 1
+    at = (F.pmod(F.col(column), F.lit(bits)) if hashed else filter_slot(column, bits)) + 1
     rows = (ids.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("map")).collect())
     out = np.zeros((bits // 32768, 4096), np.uint8)
@@ -42,3 +43,12 @@ def filter_slot(column: str, bits: int = FILTER_BITS):
 
 def held(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
+def labelled_sample(labels: DataFrame, docs: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` labelled documents, picked by a hash of ``doc_id``, with their texts.
+
+    The picked rows of ``labels`` are few by construction and go to the texts, not the other way.
+    """
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")

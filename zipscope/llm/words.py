@@ -55,7 +55,7 @@ class Words:
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.data = data
+        self.data, self.offsets = data, offsets
         inside = ~_SPACE[data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
@@ -114,3 +114,21 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     np.add.at(fits, first[1:][full] - size + 1, -1)
     at = np.flatnonzero(np.cumsum(fits)[:n])
     return mix(joined[at], size), at
+
+
+def byte_grams(words: Words, size: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``size`` bytes within one text, hashed to ``buckets``, and the text each belongs to.
+
+    A-Z are lower-cased and all white space counts as a space.
+    """
+    n = len(words.data) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    plain = _BYTE_VALUES[np.where(_SPACE, 0x20, _LOWER)][words.data]
+    out = plain[:n].copy()
+    for k in range(1, size):
+        out *= np.uint64(_STEP)
+        out += plain[k : k + n]
+    text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+    whole = text[:n] == text[size - 1 :]
+    return ((out >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)[whole], text[:n][whole]
