@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipscope.llm import benchmark_leaks, chat_format, language_id, near_duplicates, repeated_passages, source_mix, toxicity, url_rules, vector_search
+from zipscope.llm import benchmark_leaks, chat_format, language_id, language_model, near_duplicates, repeated_passages, source_mix, toxicity, url_rules, vector_search
 from zipscope.sources.tracker import read_table
 
 
@@ -62,3 +62,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = language_id.identify_languages(docs, docs.where(_bucket_of(4) != 2))
     return found.select("doc_id", (_bucket_of(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document; a tenth of them is held out from learning, to measure by."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = language_model.score_texts(docs, docs.where(_bucket_of(10) != 0))
+    return scores.select("doc_id", (_bucket_of(10) == 0).alias("held_out"), *scores.columns[1:])
