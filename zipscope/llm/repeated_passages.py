@@ -129,7 +129,18 @@ def _suspects(batches: Iterable[pa.RecordBatch], planes, size: int, gram: int) -
                 pa.array(_estimate(hot, least))], ["window", "doc_id", "start", "hot"])
 
 
-def _strip(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _cut(text: bytes, starts: np.ndarray, keep: np.ndarray, layout: bool) -> bytes:
+    """The words kept, each with the white space that follows it or with one space between them."""
+    if not layout:
+        return b" ".join(compress(text.split(), keep))
+    if keep.all():
+        return text
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], keep, [False]])))
+    starts = np.append(starts, len(text))
+    return b"".join(text[starts[a] : starts[b]] for a, b in zip(edges[::2], edges[1::2]))
+
+
+def _strip(batches: Iterable[pa.RecordBatch], size: int, layout: bool) -> Iterator[pa.RecordBatch]:
     """Drop the words of windows listed in ``starts``, of windows equal to those, and of windows repeated in the text."""
     for batch in batches:
         listed = batch["starts"]
@@ -145,20 +156,20 @@ def _strip(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
                     np.add.at(edge, at, 1)
                     np.add.at(edge, at + size, -1)
             keep = np.cumsum(edge)[:-1] == 0
-            ends = np.append(words.starts, len(words.data))[words.first]
-            kept = [b" ".join(compress(words.data[ends[i] : ends[i + 1]].tobytes().split(), keep[words.first[i] : words.first[i + 1]])) for i in range(b - a)]
+            kept = [_cut(words.data[lo:hi].tobytes(), words.starts[i:j] - lo, keep[i:j], layout)
+                    for lo, hi, i, j in zip(words.offsets[:-1], words.offsets[1:], words.first[:-1], words.first[1:])]
             removed = np.concatenate([[0], np.cumsum(~keep)])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"][a:b], pa.array(words.counts, pa.int64()), pa.array(removed[words.first[1:]] - removed[words.first[:-1]], pa.int64()),
                 pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, layout: bool = False) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every document of ``(doc_id, text)``, with repeats cut out.
 
     A word goes if it lies in a window of ``size`` words that also begins earlier: in a document of
     smaller id, or further up in the same one. Windows are judged on the input. ``text`` holds the
-    words kept, joined by single spaces; a null text counts as empty. Words are compared byte by
+    words kept, joined by single spaces or, with ``layout``, by their own white space; a null text counts as empty. Words are compared byte by
     byte. Other columns are ignored. Ids are taken as unique and not null.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -188,5 +199,5 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         return docs.withColumn("slot", filter_slot("doc_id")).mapInArrow(choose, "doc_id long, text string")
 
     out = "doc_id long, n_words long, n_removed long, text string"
-    whole = part(False).withColumn("starts", F.lit(None).cast("array<int>")).mapInArrow(lambda it: _strip(it, size), out)
-    return whole.unionByName(part(True).join(later, "doc_id", "left").mapInArrow(lambda it: _strip(it, size), out))
+    whole = part(False).withColumn("starts", F.lit(None).cast("array<int>")).mapInArrow(lambda it: _strip(it, size, layout), out)
+    return whole.unionByName(part(True).join(later, "doc_id", "left").mapInArrow(lambda it: _strip(it, size, layout), out))
