@@ -26,8 +26,8 @@ WINDOW = 20
 GRAM = 8
 #: The sketch: blocks of 65,536 counters; a minimizer adds to DEPTH counters of one block.
 BLOCKS, CELLS, DEPTH = 4096, 65536, 3
-#: Windows estimated to occur more often are grouped by partial sums instead of side by side.
-HOT = 255
+#: Windows estimated to occur more often are grouped by partial sums; fewer occurrences fit side by side in one task.
+HOT = 16_383
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
