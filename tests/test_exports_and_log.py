@@ -116,7 +116,7 @@ def test_prompts_hold_their_table(spark, sf001):
     prompts = {r.market: r for r in CJ.market_prompts(spark, sf001).collect()}
     wl = {r.market: r for r in pd.read_parquet(f"{sf001}/market_watchlist.parquet").itertuples()}
     for market, p in prompts.items():
-        assert f"newest {wl[market].window_rows} monthly" in p.prompt
+        assert f"up to {wl[market].window_rows}\n" in p.prompt and f"covered: {p.zip_count}\n" in p.prompt
         assert wl[market].metro_word in p.prompt and wl[market].property_type in p.prompt
         assert "zip,months,start_price" in p.prompt and "3 to 4" in p.prompt
 

@@ -66,13 +66,18 @@ def plain_decimal_text(c: Column | str) -> Column:
     """A double as the shortest plain decimal text that reads back to it.
 
     Whole values keep '.0'; exponent notation such as 1.25E7 is spelled out
-    in full.  NULL stays NULL.
+    in full by moving the point among its digits, so no digit is lost.  NULL
+    stays NULL.
     """
-    c = col_of(c)
-    s = c.cast("string")
-    expanded = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
-    expanded = F.regexp_replace(expanded, r"\.$", ".0")
-    return F.when(s.contains("E"), F.coalesce(expanded, s)).otherwise(s)
+    s = col_of(c).cast("string")
+    sign, lead, rest, power = (F.regexp_extract(s, r"^(-?)(\d)\.(\d+?)0*E(-?\d+)$", k) for k in range(1, 5))
+    power = F.coalesce(power.try_cast("int"), F.lit(0))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), lead, rest)
+    behind = F.substring(rest, power + 1, F.length(rest))
+    large = F.concat(lead, F.rpad(rest, power, F.lit("0")), F.lit("."),
+                     F.when(behind == "", F.lit("0")).otherwise(behind))
+    small = F.regexp_replace(small, r"(?<=[1-9])0+$", "")
+    return F.when(s.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(s)
 
 
 def is_blank(c: Column | str) -> Column:

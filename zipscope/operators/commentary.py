@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Our own prompt wording.  It carries the window length, the ZIP count, the
-# metro word, the property type and the summary table verbatim.
+# What is asked of the model.  The values, in order: rows per ZIP, ZIP codes,
+# metro word, property type, summary table.
 PROMPT_TEMPLATE = (
-    "You are a housing market analyst. Below is a trend summary of the newest %d monthly "
-    "periods for %d ZIP codes in the %s market (property type: %s). Columns: zip, months in "
-    "the window, start and end median sale price, percent change, average homes sold and "
-    "average inventory.\n\n%s\n"
-    "Give 3 to 4 concise findings about this market. Each finding must name the ZIP codes it "
-    "refers to. Write one finding per line, starting with '- '."
+    "Metro area: %3$s\nHomes: %4$s\nZIP codes covered: %2$d\nMonths looked at per ZIP code: up to %1$d\n\n"
+    "%5$s\n"
+    "What stands out in this table? List 3 to 4 concise findings, each on a line of its own after a "
+    "dash, and name the ZIP codes behind every one."
 )
 
 REPLY_SCHEMA = T.StructType([
@@ -136,12 +134,14 @@ def _table_rows(prompt: str) -> list[dict]:
 
 
 def generate(prompt_rows: DataFrame, model: str, client_factory: Callable[[], TextClient],
-             key: str = "market") -> DataFrame:
+             key: str = "market", at_once: int = 8) -> DataFrame:
     """Send every prompt once and return (key, model, insights, error) per prompt.
 
     A failed call gives a NULL reply and the error text; the caller decides
     whether that fails the job.  The factory is called once per task, on the
-    executor, so a client holding a connection is never pickled.
+    executor, so a client holding a connection is never pickled.  Prompts are
+    spread over ``at_once`` tasks, which is how many calls run side by side.
+    A task that is run again sends its prompts again.
     """
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -160,7 +160,7 @@ def generate(prompt_rows: DataFrame, model: str, client_factory: Callable[[], Te
             yield pd.DataFrame({"market": batch[key], "model": model,
                                 "insights": replies, "error": errors})
 
-    return prompt_rows.select(F.col(key), "prompt").mapInPandas(call, REPLY_SCHEMA)
+    return prompt_rows.select(F.col(key), "prompt").repartition(at_once, key).mapInPandas(call, REPLY_SCHEMA)
 
 
 def default_client() -> TextClient:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zipscope.functions.expressions import col_of, is_true
+from zipscope.functions.expressions import col_of
 
 
 def _value(v) -> Column:
@@ -13,14 +13,17 @@ def _value(v) -> Column:
 
 
 def metro_contains(word, metro: Column | str = "PARENT_METRO_REGION") -> Column:
-    """The metro label holds ``word`` as plain text, ignoring case; NULL fails."""
-    return is_true(F.contains(F.lower(col_of(metro)), F.lower(_value(word))))
+    """The metro label holds ``word`` as plain text, ignoring case; NULL for no label."""
+    return F.contains(F.lower(col_of(metro)), F.lower(_value(word)))
 
 
 def market_predicate(state, word, state_col: Column | str = "STATE_CODE",
                      metro: Column | str = "PARENT_METRO_REGION") -> Column:
-    """State code equal exactly (case and spaces count) and the metro word found."""
-    return is_true(col_of(state_col) == _value(state)) & metro_contains(word, metro)
+    """State code equal exactly (case and spaces count) and the metro word found.
+
+    Made for filters, which drop NULL: the plain equality reaches the Parquet scan.
+    """
+    return (col_of(state_col) == _value(state)) & metro_contains(word, metro)
 
 
 def filter_market(df: DataFrame, state, word) -> DataFrame:

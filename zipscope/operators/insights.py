@@ -22,8 +22,8 @@ def entry_order():
 FINDING_LINE = r"^\s*(?:[-*\x{2022}]|[0-9]+[.)])\s"
 LINE_BREAK = r"\r\n|\r|\n"
 
-# Five ASCII digits touching no other letter, digit or decimal point.
-ZIP_TOKEN = r"(?<![\p{L}\p{Nd}.])([0-9]{5})(?![\p{L}\p{Nd}.])"
+# Five ASCII digits touching no other letter, digit or decimal point; a full stop may follow.
+ZIP_TOKEN = r"(?<![\p{L}\p{Nd}.])([0-9]{5})(?!\p{L}|\p{Nd}|\.\p{Nd})"
 
 
 def latest_insight(log: DataFrame) -> DataFrame:

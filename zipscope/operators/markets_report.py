@@ -98,10 +98,11 @@ def monthly_activity(tagged: DataFrame) -> DataFrame:
     ZIPs reporting, total homes sold and inventory, and the approximate
     median of the ZIPs' median sale prices.
 
-    ``tagged`` is tracker rows joined to their markets (with ``_w_type``).
+    ``tagged`` is tracker rows joined to their markets (with ``_w_type``);
+    a repeated row counts once.
     """
     typed = tagged.filter(F.coalesce(F.col("PROPERTY_TYPE") == F.col("_w_type"), F.lit(False))
-                          & F.col("REGION").isNotNull() & F.col("PERIOD_BEGIN").isNotNull())
+                          & F.col("REGION").isNotNull() & F.col("PERIOD_BEGIN").isNotNull()).distinct()
     return (typed.groupBy("market", F.col("PERIOD_BEGIN").alias("month"))
             .agg(F.count_distinct("REGION").alias("zips"),
                  F.sum(nan_to_null("HOMES_SOLD")).alias("homes_sold"),

@@ -37,7 +37,7 @@ def window_input(df: DataFrame, property_type: str | Column | None,
     cond = F.col("REGION").isNotNull() & F.col("PERIOD_BEGIN").isNotNull()
     if property_type is not None:
         pt = property_type if isinstance(property_type, Column) else F.lit(property_type)
-        cond = cond & F.coalesce(F.col(type_col) == pt, F.lit(False))
+        cond = cond & (F.col(type_col) == pt)
     return df.filter(cond).select(
         *[F.col(k) for k in keys],
         F.col("REGION"),

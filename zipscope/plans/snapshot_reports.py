@@ -69,15 +69,15 @@ def validate_tracker_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unplaceable rows and return per-file problem counts.
 
     The quarantine (rows without REGION or PERIOD_BEGIN, with their reason)
-    is written split by file under a fresh folder of the shared folder; the
-    clean rows (NaN as NULL) stay a lazy frame for the next step, from
-    ``operators.snapshots.validate_tracker_rows``.
+    and the clean rows (NaN as NULL) are written, each split by file, under a
+    fresh folder of the shared folder.
     """
     from zipscope.session import run_dir
     from zipscope.sources import files as FS
     base = run_dir(spark, "validated")
-    counts, quarantine, _ = SN.validate_tracker_rows(_tracker(spark, data_dir))
+    counts, quarantine, clean = SN.validate_tracker_rows(_tracker(spark, data_dir))
     FS.replace_partitions(quarantine, f"{base}/quarantine", ["source_file"])
+    FS.replace_partitions(clean, f"{base}/clean", ["source_file"])
     return counts
 
 

@@ -10,6 +10,7 @@ NULL as an empty field, and doubles spelled as plain decimals.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
+def empty_partitions(stored: DataFrame) -> None:
+    """Replace the partitions that these rows of a stored table lie in by empty ones.
+
+    The rows, read from the table and at most filtered, tell their own folders,
+    so any partition value works.
+    """
+    spark = stored.sparkSession
+    files = stored.select(F.col("_metadata.file_path").alias("path")).distinct()
+    folders = files.select(F.regexp_extract("path", "^(.*)/", 1)).distinct().collect()
+    for (folder,) in folders:
+        names = {part.partition("=")[0] for part in folder.split("/") if "=" in part}
+        columns = T.StructType([f for f in stored.schema if f.name not in names])
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(unquote(folder))
+
+
 def read_table_as(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """A stored table with its columns back in ``columns`` order.
 

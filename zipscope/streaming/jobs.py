@@ -27,9 +27,9 @@ from zipscope.schemas import INSIGHT_LOG_SCHEMA, TRACKER_NAMES
 from zipscope.session import join_small
 from zipscope.sources import files as FS
 from zipscope.sources.insight_log import read_log
-from zipscope.streaming.snapshots import (INSIGHT_LEDGER_SCHEMA, RefreshPaths, log_once,
-                                          read_or_empty, refresh_batch, run_stream,
-                                          snapshot_stream)
+from zipscope.streaming.snapshots import (INSIGHT_LEDGER_SCHEMA, RefreshPaths, log_once, logged_markets,
+                                          read_or_empty, reconcile_log, refresh_batch, run_stream,
+                                          snapshot_stream, whole_files)
 
 
 def _now() -> dt.datetime:
@@ -47,7 +47,8 @@ def market_insight_step(paths: RefreshPaths, word: str, property_type: str, n: i
                                           F.lit(property_type).alias("property_type"),
                                           F.lit(n).alias("window_rows"))
         prompt = C.prompts(text, []).select(F.lit(None).cast("string").alias("market"), "prompt")
-        if prompt.isEmpty():
+        if prompt.isEmpty() or not logged_markets(spark, paths, name).isEmpty():
+            reconcile_log(spark, paths.insights, log_path)
             return
         replies = store_replies(prompt, model, client_factory, f"{paths.replies}/{d.isoformat()}")
         log_once(spark, paths.insights, log_path, name, replies, _now())
@@ -80,7 +81,10 @@ def watchlist_insight_step(paths: RefreshPaths, watchlist: DataFrame, model: str
         tables = summary_text(watchlist_stats(rows, watchlist), ["market"])
         params = watchlist.select("market", "metro_word", "property_type", "window_rows")
         prompts = C.prompts(join_small(tables, params, "market", "inner"), ["market"])
+        # A market logged before a restart or replay is not asked about again.
+        prompts = prompts.join(logged_markets(spark, paths, name), "market", "left_anti")
         if prompts.isEmpty():
+            reconcile_log(spark, paths.insights, log_path)
             return
         replies = store_replies(prompts, model, client_factory, f"{paths.replies}/{d.isoformat()}")
         log_once(spark, paths.insights, log_path, name, replies, _now())
@@ -92,7 +96,7 @@ def refresh_stream(spark: SparkSession, landing: str, schema: T.StructType, base
     """Keep the market table current as snapshot files land; return the stored table."""
     paths = RefreshPaths(base)
     run_stream(snapshot_stream(spark, landing, schema),
-               refresh_batch(paths, state, word, list(steps)), paths.checkpoint)
+               refresh_batch(paths, landing, state, word, list(steps)), paths.checkpoint)
     return FS.read_table_as(spark, paths.table, TRACKER_NAMES)
 
 
@@ -106,7 +110,7 @@ def land_stream(spark: SparkSession, landing: str, schema: T.StructType, base: s
     """Land raw tracker files as they arrive; each file's partition is replaced,
     so a replayed file lands once.  Returns the landed table."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        L.land_files(batch, f"{base}/tracker", f"{base}/manifest")
+        L.land_files(whole_files(batch, landing, "file_name"), f"{base}/tracker", f"{base}/manifest")
     run_stream(snapshot_stream(spark, landing, schema, files_per_trigger), apply, f"{base}/checkpoint")
     return L.read_landed(spark, f"{base}/tracker")
 
@@ -134,7 +138,7 @@ def scan_count_stream(spark: SparkSession, landing: str, schema: T.StructType, b
     path = f"{base}/file_counts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = L.scan_match_counts(batch, state, word)
+        counts = L.scan_match_counts(whole_files(batch, landing, "file_name"), state, word)
         FS.replace_partitions(counts.select("rows_scanned", "rows_matched", "file_name"), path, ["file_name"])
     run_stream(snapshot_stream(spark, landing, schema, files_per_trigger), apply, f"{base}/checkpoint")
     counts = read_or_empty(spark, path, COUNTS_SCHEMA)
@@ -154,12 +158,12 @@ PROBLEM_SCHEMA = T.StructType([
 def validate_stream(spark: SparkSession, landing: str, schema: T.StructType, base: str) -> DataFrame:
     """Per-file problem counts and a quarantine table, kept as files arrive.
 
-    A file is always read whole in one batch, so repeats within a file are
+    A file is always read whole, so repeats within a file are
     judged on all its rows; both tables are replaced per file, so a
     replayed file counts once.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts, quarantine, _ = validate_tracker_rows(batch)
+        counts, quarantine, _ = validate_tracker_rows(whole_files(batch, landing, "source_file"))
         FS.replace_partitions(counts.select("reason", "rows", "source_file"), f"{base}/problems",
                               ["source_file"])
         FS.replace_partitions(quarantine, f"{base}/quarantine", ["source_file"])

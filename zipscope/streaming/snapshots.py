@@ -56,6 +56,17 @@ def snapshot_stream(spark: SparkSession, landing: str, schema: T.StructType,
             .parquet(landing))
 
 
+def whole_files(batch: DataFrame, landing: str, key: str) -> DataFrame:
+    """Every landed row of the snapshot files that a batch has rows of.
+
+    A snapshot stored as several part files reaches the stream in several
+    batches.  Each of them is applied with all parts landed by then, so the
+    last one leaves the snapshot whole.
+    """
+    names = [r[0] for r in batch.select(key).distinct().collect()]
+    return batch.sparkSession.read.schema(batch.schema).parquet(landing).filter(F.col(key).isin(names))
+
+
 @dataclass
 class RefreshPaths:
     """Where a refresh keeps its table, ledgers and checkpoint."""
@@ -91,8 +102,8 @@ def files_to_apply(batch: DataFrame, applied: DataFrame) -> list[tuple[str, dt.d
     """The batch's files that become current, in date order.
 
     One row per file in the batch (bounded by ``maxFilesPerTrigger``).  A
-    file applies when it has rows, was never applied, and is dated after
-    every applied file and every earlier file of this batch.
+    file applies when it has rows and is dated after every applied file and
+    every earlier file of this batch; the current one applies again.
     """
     files = (batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
              .select("source_file", snapshot_date_of("source_file").alias("d"), "rows")
@@ -102,7 +113,7 @@ def files_to_apply(batch: DataFrame, applied: DataFrame) -> list[tuple[str, dt.d
     newest = applied.agg(F.max("snapshot_date")).first()[0]
     out = []
     for name, d, _ in sorted(files, key=lambda r: (r[1], r[0])):
-        if name in done or (newest is not None and d <= newest):
+        if newest is not None and (d < newest or (d == newest and name not in done)):
             continue
         out.append((name, d))
         newest = d
@@ -112,25 +123,28 @@ def files_to_apply(batch: DataFrame, applied: DataFrame) -> list[tuple[str, dt.d
 AfterApply = Callable[[DataFrame, str, dt.date, int], None]
 
 
-def refresh_batch(paths: RefreshPaths, state: str, word: str,
+def refresh_batch(paths: RefreshPaths, landing: str, state: str, word: str,
                   after_apply: list[AfterApply] = ()) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of a market refresh.
 
     For each file that becomes current: replace the stored market table
     with its market rows, run the ``after_apply`` steps (each idempotent
-    per file), then record the file as applied.  A replayed batch finds its
-    files recorded and does nothing.
+    per file), then record the file as applied.  A replayed batch of the
+    current file leaves the same table, and older files do nothing.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         applied = read_or_empty(spark, paths.applied, APPLIED_SCHEMA)
+        done = {r[0] for r in applied.select("source_file").collect()}
+        batch = whole_files(batch, landing, "source_file")
         for name, d in files_to_apply(batch, applied):
             rows = batch.filter(F.col("source_file") == name)
             FS.replace_table(tracker_columns(filter_market(rows, state, word)), paths.table)
             for step in after_apply:
                 step(rows, name, d, batch_id)
-            spark.createDataFrame([(name, d, int(batch_id))], APPLIED_SCHEMA) \
-                .write.mode("append").parquet(paths.applied)
+            if name not in done:
+                (spark.createDataFrame([(name, d, int(batch_id))], APPLIED_SCHEMA)
+                 .write.mode("append").parquet(paths.applied))
     return apply
 
 
@@ -146,8 +160,10 @@ def run_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], ch
         raise query.exception()
 
 
-def stored_table(spark: SparkSession, paths: RefreshPaths, columns) -> DataFrame:
-    return FS.read_table_as(spark, paths.table, columns)
+def logged_markets(spark: SparkSession, paths: RefreshPaths, source_file: str) -> DataFrame:
+    """Markets whose commentary on a snapshot file is in the ledger already."""
+    return (read_or_empty(spark, paths.insights, INSIGHT_LEDGER_SCHEMA)
+            .filter(F.col("source_file") == source_file).select("market"))
 
 
 def log_once(spark: SparkSession, ledger_path: str, log_path: str, source_file: str,
