@@ -76,15 +76,15 @@ def _features(tokens: Tokens, frequent: np.ndarray, rank: np.ndarray) -> tuple[n
     return classes, np.stack([last, FEATURES + skip, 2 * FEATURES + both]), np.where(known, at, -1)
 
 
-def _probabilities(rows: np.ndarray, bias: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _odds(rows: np.ndarray, bias: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's odds for each token, and their sums, which turn them into probabilities."""
     out = weights[rows[0]]
     out += weights[rows[1]]
     out += weights[rows[2]]
     out += bias
-    out -= out.max(1, keepdims=True)
+    np.clip(out, -60, 60, out=out)  # keeps the sum within a float's range
     np.exp(out, out=out)
-    out /= out.sum(1, keepdims=True)
-    return out
+    return out, out @ np.ones(CLASSES, np.float32)
 
 
 def _learn(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
@@ -97,14 +97,17 @@ def _learn(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
             classes, rows, _ = _features(Tokens(words), frequent, rank)
             for i in range(0, len(classes), BATCH):
                 here, truth = rows[:, i : i + BATCH], classes[i : i + BATCH]
-                error = _probabilities(here, bias, weights)
+                error, total = _odds(here, bias, weights)
+                error /= total[:, None]
                 error[np.arange(len(truth)), truth] -= 1
                 for kind in here:
-                    order = np.argsort(kind, kind="stable")
-                    row, first, n = np.unique(kind[order], return_index=True, return_counts=True)
+                    order = np.argsort(kind.astype(np.uint16), kind="stable")
+                    sorted_rows = kind[order]
+                    first = np.flatnonzero(np.concatenate([[True], np.diff(sorted_rows) > 0]))
+                    row = sorted_rows[first]
                     slope = np.add.reduceat(error[order], first, axis=0)
-                    slopes[row] += (slope * slope).sum(1)
-                    seen[row] += n
+                    slopes[row] += np.einsum("ij,ij->i", slope, slope)
+                    seen[row] += np.diff(np.append(first, len(order)))
                     weights[row] -= RATE * slope / np.sqrt(slopes[row])[:, None]
     if seen.any():
         for k, (w, n) in enumerate(zip(np.split(weights * seen[:, None], SLICES), np.split(seen, SLICES))):
@@ -130,7 +133,11 @@ def _score(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
         for a, b, words in chunks(batch["text"]):
             tokens, n = Tokens(words), b - a
             classes, rows, at = _features(tokens, frequent, rank)
-            model_log = np.concatenate([np.log10(np.maximum(_probabilities(rows[:, i : i + BATCH], bias, weights)[np.arange(len(classes[i : i + BATCH])), classes[i : i + BATCH]], 1e-30)) for i in range(0, len(classes), BATCH)])
+            model_log = np.zeros(len(classes))
+            for i in range(0, len(classes), BATCH):
+                truth = classes[i : i + BATCH]
+                odds, total = _odds(rows[:, i : i + BATCH], bias, weights)
+                model_log[i : i + BATCH] = np.log10(odds[np.arange(len(truth)), truth] / total)
             known = at >= 0
             count_log = np.bincount(tokens.text[known], np.log10(counts[at[known]] + EXTRA), n)
             class_log = np.bincount(tokens.text, model_log - within[classes], n)
