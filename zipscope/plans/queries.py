@@ -98,3 +98,11 @@ def watchlist_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_zip_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = watchlist_stats(_newest(spark, data_dir), read_table(spark, data_dir, "market_watchlist"))
     return S.zip_snapshot(stats, ["market"])
+
+
+def market_price_band_counts(spark: SparkSession, data_dir: str, width: int = 100_000) -> DataFrame:
+    """Per watched market, its ZIPs per band of newest median sale price; ZIPs without a price lie in none."""
+    band = (F.floor(F.col("median_sale_price") / width) * width).cast("bigint")
+    return (watchlist_zip_snapshot(spark, data_dir).filter(F.col("median_sale_price").isNotNull())
+            .groupBy("market", band.alias("band_from")).agg(F.count("*").alias("zips"))
+            .select("market", "band_from", (F.col("band_from") + width).alias("band_to"), "zips"))
