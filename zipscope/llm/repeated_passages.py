@@ -143,7 +143,7 @@ def _cut(text: bytes, starts: np.ndarray, keep: np.ndarray, layout: bool) -> byt
 def _strip(batches: Iterable[pa.RecordBatch], size: int, layout: bool) -> Iterator[pa.RecordBatch]:
     """Drop the words of windows listed in ``starts``, of windows equal to those, and of windows repeated in the text."""
     for batch in batches:
-        listed = batch["starts"]
+        listed = batch["starts"] if "starts" in batch.schema.names else pa.nulls(len(batch))
         for a, b, words in chunks(batch["text"]):
             values, starts = windows(words.hashes(), words.first, size)
             repeated = ~_first_in_text(words, starts, values)
@@ -192,12 +192,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, layout: bool =
 
     cut = spark.sparkContext.broadcast(id_filter(later, "doc_id"))
 
-    def part(touched: bool) -> DataFrame:
-        def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(held(cut.value, batch["slot"].to_numpy()) == touched)).select(["doc_id", "text"])
-        return docs.withColumn("slot", filter_slot("doc_id")).mapInArrow(choose, "doc_id long, text string")
+    def choose(batches: Iterable[pa.RecordBatch], touched: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(held(cut.value, batch["slot"].to_numpy()) == touched)).select(["doc_id", "text"])
 
+    # Documents without repeats elsewhere are chosen and stripped in one step, so a task holds one Python worker, not two.
     out = "doc_id long, n_words long, n_removed long, text string"
-    whole = part(False).withColumn("starts", F.lit(None).cast("array<int>")).mapInArrow(lambda it: _strip(it, size, layout), out)
-    return whole.unionByName(part(True).join(later, "doc_id", "left").mapInArrow(lambda it: _strip(it, size, layout), out))
+    slotted = docs.withColumn("slot", filter_slot("doc_id"))
+    whole = slotted.mapInArrow(lambda it: _strip(choose(it, False), size, layout), out)
+    touched = slotted.mapInArrow(lambda it: choose(it, True), "doc_id long, text string").join(later, "doc_id", "left")
+    return whole.unionByName(touched.mapInArrow(lambda it: _strip(it, size, layout), out))
