@@ -32,6 +32,8 @@ FEATURES = 4096
 ROWS = 3 * FEATURES
 #: Tokens between two updates, and the step size.
 BATCH, RATE = 4096, 0.5
+#: A feature that so many tokens of a batch have gets its gradient by a sum of its own.
+ALONE = 16
 #: Added to every count.
 EXTRA = 0.1
 #: Stands for the end of a text; it also precedes the first word.
@@ -78,15 +80,36 @@ def _features(tokens: Tokens, frequent: np.ndarray, rank: np.ndarray) -> tuple[n
 
 def _odds(rows: np.ndarray, bias: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each class's odds for each token, and their sums, which turn them into probabilities."""
-    out = weights[rows[0]]
-    out += weights[rows[1]]
-    out += weights[rows[2]]
+    out = weights.take(rows[0], axis=0)
+    out += weights.take(rows[1], axis=0)
+    out += weights.take(rows[2], axis=0)
     out += bias
     np.clip(out, -60, 60, out=out)  # keeps the sum within a float's range
     np.exp(out, out=out)
     return out, out @ np.ones(CLASSES, np.float32)
 
 
+def _sums(error: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct feature rows, how many tokens have each, and the sum of those tokens' errors.
+
+    Rows that many tokens have are summed one by one. For the rest, the second token of every row
+    is added in one step, then the third of those that have one, and so on.
+    """
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], np.diff(rows[order]) > 0]))
+    size = np.diff(np.append(first, len(order)))
+    longest = np.argsort(-size, kind="stable")
+    first, size = first[longest], size[longest]
+    total = error.take(order[first], axis=0)
+    alone = np.count_nonzero(size >= ALONE)
+    for i in range(alone):
+        total[i] = np.ones(size[i], np.float32) @ error.take(order[first[i] : first[i] + size[i]], axis=0)
+    for k in range(1, ALONE):
+        end = np.count_nonzero(size > k)
+        total[alone:end] += error.take(order[first[alone:end] + k], axis=0)
+    return rows[order[first]], size, total
+
+
 def _learn(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     """Weights after one pass over this partition's texts, times how often each feature was seen."""
     frequent, _, rank, bias, _ = model.value
@@ -101,13 +124,9 @@ def _learn(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
                 error /= total[:, None]
                 error[np.arange(len(truth)), truth] -= 1
                 for kind in here:
-                    order = np.argsort(kind.astype(np.uint16), kind="stable")
-                    sorted_rows = kind[order]
-                    first = np.flatnonzero(np.concatenate([[True], np.diff(sorted_rows) > 0]))
-                    row = sorted_rows[first]
-                    slope = np.add.reduceat(error[order], first, axis=0)
+                    row, times, slope = _sums(error, kind)
                     slopes[row] += np.einsum("ij,ij->i", slope, slope)
-                    seen[row] += np.diff(np.append(first, len(order)))
+                    seen[row] += times
                     weights[row] -= RATE * slope / np.sqrt(slopes[row])[:, None]
     if seen.any():
         for k, (w, n) in enumerate(zip(np.split(weights * seen[:, None], SLICES), np.split(seen, SLICES))):
