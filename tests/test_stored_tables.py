@@ -1,6 +1,7 @@
 """Stored tables after repeated, empty and split loads, and what reaches the scan."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from zipscope.functions.expressions import plain_decimal_text
 from zipscope.operators.snapshots import validate_tracker_rows
 from zipscope.plans import landing as L
+from zipscope.plans import load_jobs as LJ
 from zipscope.plans import queries as Q
+from zipscope.plans.history import merge_files
 from zipscope.session import run_dir
+from zipscope.sources.insight_log import append_entries, read_log
 from zipscope.sources.tracker import read_table
 from zipscope.streaming import jobs as SJ
 
@@ -66,3 +70,38 @@ def test_a_snapshot_in_several_parts_is_applied_whole(spark, sf001):
     landed = SJ.land_stream(spark, f"{base}/text/*", text.schema, f"{base}/landed")
     L.land_files(text, f"{base}/t", f"{base}/m")
     assert landed.count() == L.read_landed(spark, f"{base}/t").count() > 0
+
+
+def test_a_merge_stopped_before_its_ledger_runs_again(spark, sf001, monkeypatch):
+    tracker, base = read_table(spark, sf001, "zip_tracker"), run_dir(spark, "stopped")
+    create = type(spark).createDataFrame
+
+    def stop_at_the_ledger(self, data, *args, **options):
+        if data:
+            raise OSError("stopped")
+        return create(self, data, *args, **options)
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", stop_at_the_ledger)
+        with pytest.raises(OSError):
+            merge_files(spark, base, tracker)
+    left_over = spark.read.parquet(f"{base}/history/*").count()
+    first = merge_files(spark, base, tracker)
+    again = merge_files(spark, base, tracker)
+    assert first.count() == left_over > 0 and sorted(again.inputFiles()) == sorted(first.inputFiles())
+
+
+@pytest.mark.parametrize("job", [LJ.parse_tracker_text, LJ.scan_match_counts])
+def test_raw_text_is_not_scanned_again_for_its_headers(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[[^\]]*\bline#", plan)) == 1
+
+
+def test_an_entry_is_appended_as_given_and_needs_a_text(spark):
+    path, at = f"{run_dir(spark, 'log')}/log", dt.datetime(2026, 3, 9, 6, tzinfo=dt.timezone.utc)
+    schema = "market string, model string, insights string"
+    for text in (" ", "made up for this test"):
+        append_entries(spark, path, spark.createDataFrame([(None, "m", text)], schema), at)
+    with pytest.raises(ValueError):
+        append_entries(spark, path, spark.createDataFrame([(None, "m", None)], schema), at)
+    assert [(r.id, r.insights) for r in read_log(spark, path).orderBy("id").collect()] == [(1, " "), (2, "made up for this test")]

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zipscope.session import join_small
 
 
 def range_buckets(df: DataFrame, order_col: str, buckets: int | None = None,
@@ -39,11 +38,11 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str) -> Da
     within = Window.partitionBy("_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_local", F.max(value_col).over(within))
     per_bucket = tagged.groupBy("_b").agg(F.max(value_col).alias("_bmax"))
-    # One row per range: the maximum over every earlier range.
+    # The maximum over every earlier range: one row per range, and the number of ranges is fixed.
     carried = per_bucket.withColumn(
         "_carry", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_b", "_carry")
-    joined = join_small(local, carried, "_b", "left")
+    joined = local.join(F.broadcast(carried), "_b", "left")
     result = joined.withColumn(out_col, F.greatest("_local", "_carry")).drop("_b", "_local", "_carry")
     untouched = df.filter(F.col(order_col).isNull()).withColumn(out_col, F.lit(None).cast(
         df.schema[value_col].dataType))

@@ -23,7 +23,7 @@ from zipscope.plans.markets import market_stats, watchlist_stats
 from zipscope.schemas import (DEFAULT_MODEL as MODEL, DEFAULT_PROPERTY_TYPE as TYPE,
                               DEFAULT_STATE as STATE, DEFAULT_WINDOW as N, DEFAULT_WORD as WORD,
                               SUMMARY_COLUMNS)
-from zipscope.session import join_small, run_dir
+from zipscope.session import run_dir
 from zipscope.sources import files as FS
 from zipscope.sources.insight_log import append_entries, read_log
 from zipscope.sources.tracker import newest_snapshot, read_table
@@ -108,12 +108,11 @@ def market_feed(stats: DataFrame, log: DataFrame, path: str | None) -> DataFrame
 def watchlist_feed(stats: DataFrame, log: DataFrame, path: str | None) -> DataFrame:
     """Every watched market's feed, each row with its own market's newest insight.
 
-    The per-market newest entries are one row per market, joined after a
-    size check.  Written as one CSV per market when ``path`` is given.
+    The per-market newest entries are one row per market.  Written as one CSV per market when ``path`` is given.
     """
     latest = _latest_text_per_market(log)
     snap = S.zip_snapshot(stats, ["market"], ordered=False)
-    out = join_small(snap, latest, "market", "left")
+    out = snap.join(latest, "market", "left")
     if path:
         FS.write_csv_per_key(out, path, "market", order=["zip_code"])
     return out.orderBy("market", "zip_code")
@@ -155,7 +154,7 @@ def market_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     wl = _watchlist(spark, data_dir)
     tables = summary_text(watchlist_stats(_newest(spark, data_dir), wl), ["market"])
     params = wl.select("market", "metro_word", "property_type", "window_rows")
-    return C.prompts(join_small(tables, params, "market", "inner"), ["market"])
+    return C.prompts(tables.join(params, "market", "inner"), ["market"])
 
 
 def generate_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,15 +178,6 @@ def watchlist_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.select("market", "id", "generated_at", "model", "insights")
 
 
-def append_insight_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the default market's commentary to a copy of the log; the whole log after."""
-    base = run_dir(spark, "append")
-    log_path = _copied_log(spark, data_dir, base)
-    stats = market_stats(_newest(spark, data_dir), STATE, WORD, TYPE, N)
-    single_market_insight(spark, stats, WORD, TYPE, N, MODEL, C.default_client, log_path, base)
-    return read_log(spark, log_path)
-
-
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = market_stats(_newest(spark, data_dir), STATE, WORD, TYPE, N)
     return market_feed(stats, _log(spark, data_dir), f"{run_dir(spark, 'feed')}/csv")
@@ -203,4 +193,4 @@ def dashboard_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = watchlist_stats(_newest(spark, data_dir), _watchlist(spark, data_dir))
     kpis = MR.kpi_summary(stats, ["market"])
     latest = _latest_text_per_market(_log(spark, data_dir)).select("market", "insights_generated_at")
-    return join_small(kpis, latest, "market", "left")
+    return kpis.join(latest, "market", "left")

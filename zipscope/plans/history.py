@@ -3,11 +3,14 @@
 Each merge writes a new version of the history table and records the files
 it took in a ledger.  Files already in the ledger are skipped, so merging
 the same files again changes nothing; a merge never rewrites the version
-it reads from.
+it reads from.  Every attempt writes a folder of its own and counts only once
+the ledger names it, so a merge that was stopped can simply run again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,16 +24,19 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("snapshot_date", T.DateType()),
     T.StructField("version", T.LongType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
-def current_version(spark: SparkSession, base: str) -> int:
-    return read_or_empty(spark, f"{base}/merged_files", LEDGER_SCHEMA).agg(F.max("version")).first()[0] or 0
+def current_version(spark: SparkSession, base: str) -> tuple[int, str | None]:
+    """The number and folder of the newest version in the ledger; (0, None) before the first merge."""
+    ledger = read_or_empty(spark, f"{base}/merged_files", LEDGER_SCHEMA)
+    return tuple(ledger.agg(F.max("version"), F.max_by("folder", "version")).first()) if not ledger.isEmpty() else (0, None)
 
 
 def read_history(spark: SparkSession, base: str) -> DataFrame | None:
-    v = current_version(spark, base)
-    return spark.read.parquet(f"{base}/history/v{v}") if v else None
+    folder = current_version(spark, base)[1]
+    return spark.read.parquet(f"{base}/history/{folder}") if folder else None
 
 
 def merge_files(spark: SparkSession, base: str, tracker: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def merge_files(spark: SparkSession, base: str, tracker: DataFrame) -> DataFrame
     files = tracker.select("source_file").distinct()
     new_files = files.join(ledger.select("source_file"), "source_file", "left_anti")
     names = [r[0] for r in new_files.collect()]
-    version = current_version(spark, base)
+    version = current_version(spark, base)[0] + 1
     if not names:
         return read_history(spark, base)
     rows = tracker.filter(F.col("source_file").isin(names)).filter(
@@ -53,8 +59,9 @@ def merge_files(spark: SparkSession, base: str, tracker: DataFrame) -> DataFrame
                         *[nan_to_null(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in TRACKER_NAMES])
     old = read_history(spark, base)
     merged = merge_dated(dated if old is None else old.unionByName(dated))
-    merged.write.mode("errorifexists").parquet(f"{base}/history/v{version + 1}")
-    spark.createDataFrame([(n, None, version + 1) for n in names], LEDGER_SCHEMA) \
+    folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(f"{base}/history/{folder}")
+    spark.createDataFrame([(n, None, version, folder) for n in names], LEDGER_SCHEMA) \
         .withColumn("snapshot_date", snapshot_date_of("source_file")) \
         .write.mode("append").parquet(f"{base}/merged_files")
     return read_history(spark, base)

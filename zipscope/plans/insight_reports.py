@@ -48,12 +48,11 @@ def insight_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     the newest snapshot date; markets never commented on show NULLs."""
     from pyspark.sql import functions as F
     from zipscope.functions.expressions import snapshot_date_of
-    from zipscope.session import join_small
     newest = read_table(spark, data_dir, "zip_tracker").agg(
         F.max(snapshot_date_of("source_file")).alias("newest_snapshot")).first()[0]
     latest = I.latest_per_market(_log(spark, data_dir)).select("market", "generated_at")
     wl = read_table(spark, data_dir, "market_watchlist").select("market")
-    return join_small(wl, latest, "market", "left").select(
+    return wl.join(latest, "market", "left").select(
         "market", F.col("generated_at").alias("newest_insight_at"),
         F.lit(newest).cast("date").alias("newest_snapshot"),
         F.datediff(F.lit(newest).cast("date"), F.to_date("generated_at")).alias("days_behind"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from zipscope.operators.filters import filter_market, market_predicate
 from zipscope.operators.summaries import window_stats
 from zipscope.operators.windows import last_n_rows, window_input
-from zipscope.session import join_small
 
 
 def market_window(rows: DataFrame, property_type: str, n: int) -> DataFrame:
@@ -41,8 +40,7 @@ def watchlist_rows(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     A row matching several markets appears once per market.  The watchlist
     is a small configuration table: the join is an equi-join on the state
-    code with the metro-word test as a residual condition, broadcast after a
-    size check.
+    code with the metro-word test as a residual condition.
     """
     wl = watchlist.select(
         F.col("market"),
@@ -53,7 +51,7 @@ def watchlist_rows(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     cond = (F.col("STATE_CODE") == F.col("_w_state")) & market_predicate(
         F.col("_w_state"), F.col("_w_word"))
-    return join_small(rows, wl, cond, "inner")
+    return rows.join(wl, cond, "inner")
 
 
 def watchlist_window(rows: DataFrame, watchlist: DataFrame) -> DataFrame:

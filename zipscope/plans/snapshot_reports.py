@@ -15,7 +15,6 @@ from zipscope.operators import markets_report as MR
 from zipscope.operators import summaries as S
 from zipscope.operators.filters import filter_market
 from zipscope.operators.windows import last_n_rows, window_input
-from zipscope.session import join_small
 from zipscope.schemas import (DEFAULT_PROPERTY_TYPE as TYPE, DEFAULT_STATE as STATE,
                               DEFAULT_WINDOW as N, DEFAULT_WORD as WORD, TRACKER_NAMES)
 from zipscope.sources.tracker import newest_snapshot, read_table, tracker_columns
@@ -125,7 +124,7 @@ def snapshot_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = window_input(filter_market(tracker, STATE, WORD), TYPE, ["source_file"])
     stats = S.window_stats(last_n_rows(rows, N, ["source_file"]), ["source_file"])
     out = S.trend_summary(stats, ["source_file"], ordered=False)
-    return (join_small(out, files, "source_file", "left")
+    return (out.join(files, "source_file", "left")
             .select("source_file", "snapshot_date", *[c for c in out.columns if c != "source_file"]))
 
 

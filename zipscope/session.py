@@ -1,4 +1,4 @@
-"""Session helpers: the scratch location jobs write to and small-side joins."""
+"""Session helpers: the scratch location jobs write to and stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest small side, in rows, that a join broadcasts to every executor.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,20 +33,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a large table with a side that is small in practice.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
 
-    The small side is broadcast only after its row count is checked against
-    ``limit``; beyond it the join is left to a shuffle, where adaptive
-    execution splits skewed keys.
+    Later steps then read it instead of computing it again, and Spark knows
+    its size, so a join broadcasts it only while it is small enough.
     """
-    if small.limit(limit + 1).count() <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
-def with_utc(spark: SparkSession) -> SparkSession:
-    """Set the session time zone to UTC; the jobs' times are all UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

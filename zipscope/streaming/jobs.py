@@ -24,7 +24,6 @@ from zipscope.plans import landing as L
 from zipscope.plans.commentary_jobs import market_feed, store_replies, summary_text
 from zipscope.plans.markets import watchlist_stats
 from zipscope.schemas import INSIGHT_LOG_SCHEMA, TRACKER_NAMES
-from zipscope.session import join_small
 from zipscope.sources import files as FS
 from zipscope.sources.insight_log import read_log
 from zipscope.streaming.snapshots import (INSIGHT_LEDGER_SCHEMA, RefreshPaths, log_once, logged_markets,
@@ -80,7 +79,7 @@ def watchlist_insight_step(paths: RefreshPaths, watchlist: DataFrame, model: str
         spark = rows.sparkSession
         tables = summary_text(watchlist_stats(rows, watchlist), ["market"])
         params = watchlist.select("market", "metro_word", "property_type", "window_rows")
-        prompts = C.prompts(join_small(tables, params, "market", "inner"), ["market"])
+        prompts = C.prompts(tables.join(params, "market", "inner"), ["market"])
         # A market logged before a restart or replay is not asked about again.
         prompts = prompts.join(logged_markets(spark, paths, name), "market", "left_anti")
         if prompts.isEmpty():
