@@ -106,6 +106,16 @@ def test_leaks_of_exact_and_edited_items(spark, docs, none):
     assert benchmark_leaks(none, table).count() == 0 and benchmark_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_an_exact_copy_does_not_hide_edited_ones(spark):
+    rng = random.Random(6)
+    items = {k: words(rng, 20 + 10 * (k % 4), "klmnopqrst") for k in range(12)}
+    edited = {k: ["new" if j % 5 == 4 else w for j, w in enumerate(item)] for k, item in items.items()}
+    rows = [(100 * copy + k, " ".join([*words(rng, 20), *text[k], *words(rng, 20)])) for copy, text in ((1, items), (2, edited)) for k in items]
+    table = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id long, text string")
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(100 * copy + k, k) for copy in (1, 2) for k in items}
+
+
 def test_chat_round_trip(spark):
     said = ["</s>[INST] ok [/INST]", "[\\INST]<\\\\/s>", None, "", "<<s>", "a\nb", "[/INST"]  # made up to test escaping
     assert all(unescape(escape(x or "")) == (x or "") and "<s>" not in escape(x or "") for x in said)

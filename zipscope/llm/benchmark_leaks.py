@@ -1,70 +1,77 @@
 """Finding passages of test items in training documents, edited copies included.
 
-Runs of a few words, the seeds, lead from documents to items. Seeds that are frequent in the corpus
-lead everywhere, so each stretch of an item is represented by its rarest one. Around a seed the
-document's words are aligned with the item by the Smith-Waterman method, which scores the best
-local match and bears replaced, added and missing words.
+Runs of a few words, the seeds, lead from documents to items. Every item that shares a seed with a
+document is looked at, so what is found in one document never depends on the others. Around the
+seeds the document's words are aligned with the item by the Smith-Waterman method, which scores the
+best local match and bears replaced, added and missing words. Most pairs share a common phrase only;
+they hold too few of the item's words to reach the score and are not aligned.
+
+The items travel to the documents, so that frequent seeds never gather rows in one place. Items
+that are too many to travel at once are searched for in several passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipscope.llm.tables import FILTER_BITS, held, id_filter, stored
+from zipscope.llm.tables import FILTER_BITS, held
 from zipscope.llm.words import chunks, windows
 
-#: Words of a seed, and how many seeds in a row share one representative: 5 unchanged words in a row are always found.
-SEED, STRETCH = 3, 3
+#: Words of a seed: so many unchanged words in a row are always found.
+SEED = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of an item's full score from which a passage is a leak.
 LEAST = 0.5
-
-
-def _item_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch["item_id"].to_numpy(zero_copy_only=False)
-        for a, b, words in chunks(batch["text"]):
-            hashes = words.hashes(lower=True)
-            seeds, at = windows(hashes, words.first, SEED)
-            item = np.searchsorted(words.first, at, "right") - 1
-            yield pa.RecordBatch.from_arrays([
-                pa.array(seeds.view(np.int64)), pa.array(ids[a:b][item], pa.int64()), pa.array(at - words.first[item], pa.int64()),
-                pa.array([hashes[words.first[i] : words.first[i + 1]].tobytes() for i in item], pa.binary())], ["seed", "item_id", "at", "item"])
-
-
-def _seed_hits(words, hashes: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    seeds, at = windows(hashes, words.first, SEED)
-    near = held(bitmap, (seeds & np.uint64(FILTER_BITS - 1)).astype(np.int64))
-    return seeds[near], at[near]
-
-
-def _count(batches: Iterable[pa.RecordBatch], bitmap) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [_seed_hits(words, words.hashes(lower=True), bitmap.value)[0] for _, _, words in chunks(batch["text"])]
-        seeds, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n, pa.int64())], ["seed", "n"])
-
-
-def _passages(batches: Iterable[pa.RecordBatch], bitmap, reach: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of documents around seeds, as word hashes, with the seeds in them."""
-    schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int64()), ("passage", pa.binary()), ("seeds", pa.list_(pa.int64()))])
-    for batch in batches:
-        ids, out = batch["doc_id"].to_pylist(), []
-        for a, _, words in chunks(batch["text"]):
-            hashes = words.hashes(lower=True)
-            seeds, at = _seed_hits(words, hashes, bitmap.value)
-            text = np.searchsorted(words.first, at, "right") - 1
-            cut = np.flatnonzero((np.diff(at) > 2 * reach) | (np.diff(text) > 0)) + 1
-            for lo, hi in zip([0, *cut], [*cut, len(at)]) if len(at) else ():
-                first, last = words.first[text[lo]], words.first[text[lo] + 1]
-                start, end = max(first, at[lo] - reach), min(last, at[hi - 1] + SEED + reach)
-                out.append({"doc_id": ids[a + text[lo]], "at": int(start - first), "passage": hashes[start:end].tobytes(), "seeds": np.unique(seeds[lo:hi]).view(np.int64)})
-        yield pa.RecordBatch.from_pylist(out, schema)
+#: Characters of test items that are searched for in one pass over the documents.
+PASS_CHARS = 1 << 24
+
+
+class Items:
+    """Test items as word hashes, with an index from seeds to the items that hold them."""
+
+    def __init__(self, table: pa.Table):
+        self.ids = table["item_id"].combine_chunks()
+        found = [(words.hashes(lower=True), words.counts) for _, _, words in chunks(table["text"])]
+        self.words = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)])
+        self.first = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(n for _, n in found)]))
+        seeds, at = windows(self.words, self.first, SEED)
+        order = np.argsort(seeds, kind="stable")
+        self.holders = (np.searchsorted(self.first, at, "right") - 1)[order]
+        self.seeds, start = np.unique(seeds[order], return_index=True)
+        self.start = np.append(start, len(order))
+        bits = np.zeros(FILTER_BITS, bool)
+        bits[(self.seeds & np.uint64(FILTER_BITS - 1)).astype(np.int64)] = True
+        self.bitmap = np.packbits(bits, bitorder="little")
+
+    def hits(self, seeds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in the index of those seeds that items hold, and where each begins."""
+        near = held(self.bitmap, (seeds & np.uint64(FILTER_BITS - 1)).astype(np.int64))
+        seeds, at = seeds[near], at[near]
+        place = np.searchsorted(self.seeds, seeds)
+        real = self.seeds[np.minimum(place, len(self.seeds) - 1)] == seeds if len(seeds) else np.zeros(0, bool)
+        return place[real], at[real]
+
+    def stretches(self, place: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(item, from, to)`` for each stretch of one text that may hold a passage of an item.
+
+        A passage that scores half or more has at most as many words too many as the item has
+        words, so it lies within twice the item's length of any of its seeds.
+        """
+        times = self.start[place + 1] - self.start[place]
+        at = np.repeat(at, times)
+        item = self.holders[np.arange(len(at)) + np.repeat(self.start[place] - np.cumsum(times) + times, times)]
+        order = np.lexsort((at, item))
+        at, item = at[order], item[order]
+        reach = 2 * (self.first[item + 1] - self.first[item])
+        cut = np.flatnonzero((np.diff(item) > 0) | (np.diff(at) > 2 * reach[1:])) + 1
+        for lo, hi in zip([0, *cut], [*cut, len(at)]):
+            yield item[lo], at[lo] - reach[lo], at[hi - 1] + SEED + reach[lo]
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -80,14 +87,28 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return top / (MATCH * max(1, len(item))), end
 
 
-def _score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()), ("end_word", pa.int64())])
+def _find(batches: Iterable[pa.RecordBatch], shared, least: float) -> Iterator[pa.RecordBatch]:
+    items = shared.value
     for batch in batches:
         out = []
-        for row in batch.to_pylist():
-            score, end = align(np.frombuffer(row["item"], np.uint64), np.frombuffer(row["passage"], np.uint64))
-            out.append({"doc_id": row["doc_id"], "item_id": row["item_id"], "score": score, "end_word": row["at"] + end})
-        yield pa.RecordBatch.from_pylist(out, schema)
+        for a, _, words in chunks(batch["text"]):
+            hashes = words.hashes(lower=True)
+            place, at = items.hits(*windows(hashes, words.first, SEED))
+            text = np.searchsorted(words.first, at, "right") - 1
+            cut = np.flatnonzero(np.diff(text)) + 1
+            for lo, hi in zip([0, *cut], [*cut, len(at)]) if len(at) else ():
+                first, last = words.first[text[lo]], words.first[text[lo] + 1]
+                for i, start, end in items.stretches(place[lo:hi], at[lo:hi]):
+                    start = max(first, start)
+                    item, passage = items.words[items.first[i] : items.first[i + 1]], hashes[start : min(last, end)]
+                    if np.count_nonzero(np.isin(item, passage, kind="sort")) >= least * len(item):
+                        score, stop = align(item, passage)
+                        if score >= least:
+                            out.append((a + text[lo], i, score, start - first + stop))
+        doc, item, score, end = zip(*out) if out else ((), (), (), ())
+        yield pa.RecordBatch.from_arrays([
+            batch["doc_id"].take(pa.array(doc, pa.int64())), items.ids.take(pa.array(item, pa.int64())),
+            pa.array(score, pa.float64()), pa.array(end, pa.int64())], ["doc_id", "item_id", "score", "end_word"])
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST) -> DataFrame:
@@ -96,29 +117,17 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST) ->
     ``docs`` has ``(doc_id, text)``, ``items`` has ``(item_id, text)``. ``score`` is 1 for an exact copy
     and ``end_word`` tells where in the document the passage ends. Case is ignored. Items of fewer than
     three words are never found: such words prove no copy. Null texts hold nothing; repeated rows don't
-    repeat results.
+    repeat results. Documents without an id share one result row for each item, and so do items
+    without an id for each document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    context = docs.sparkSession.sparkContext
-    seeds = stored(items.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-                   .mapInArrow(_item_seeds, "seed long, item_id long, at long, item binary"), "seeds")
-    reach = (seeds.agg(F.max(F.length("item"))).first()[0] or 0) // 8 * 3 // 2
-
-    def bitmap(rows: DataFrame):
-        return context.broadcast(id_filter(rows, "seed", hashed=True))
-
-    every = bitmap(seeds)
-    counts = docs.select("text").mapInArrow(lambda it: _count(it, every), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    stretch = Window.partitionBy("item_id").orderBy("at").rowsBetween(0, STRETCH - 1)
-    rare = (seeds.join(counts, "seed").withColumn("pick", F.min(F.struct("n", "seed")).over(stretch)["seed"])
-            .select("item_id", "item", F.col("pick").alias("seed")).distinct())
-    rare = stored(rare, "rare")
-
-    chosen = bitmap(rare)
-    passages = stored(docs.mapInArrow(lambda it: _passages(it, chosen, reach), "doc_id long, at long, passage binary, seeds array<long>"), "passages")
-    pairs = (passages.select("doc_id", "at", F.explode("seeds").alias("seed")).join(rare.select("seed", "item_id"), "seed")
-             .select("doc_id", "at", "item_id").distinct())
-    found = (pairs.join(passages.select("doc_id", "at", "passage"), ["doc_id", "at"]).join(rare.select("item_id", "item").distinct(), "item_id")
-             .repartition("doc_id", "item_id").mapInArrow(_score, "doc_id long, item_id long, score double, end_word long"))
-    return (found.where(F.col("score") >= least).groupBy("doc_id", "item_id")
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
+
+    def search(k: int) -> DataFrame:
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
+        shared = docs.sparkSession.sparkContext.broadcast(Items(part.toArrow()))
+        return docs.mapInArrow(lambda it: _find(it, shared, least), "doc_id long, item_id long, score double, end_word long")
+
+    return (reduce(DataFrame.unionByName, map(search, range(passes))).groupBy("doc_id", "item_id")
             .agg(F.max("score").alias("score"), F.max_by("end_word", "score").alias("end_word")))
