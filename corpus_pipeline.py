@@ -17,6 +17,9 @@ from zipscope.llm.tables import stored
 from zipscope.llm.toxicity import toxicity
 from zipscope.sources.tracker import read_table
 
+#: Hundredths of their shingles that near-duplicates share at least.
+ALIKE = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity models don't reject."""
@@ -25,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return docs.join(near_duplicates(docs, ALIKE).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

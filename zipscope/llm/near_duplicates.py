@@ -25,8 +25,8 @@ from zipscope.llm.tables import filter_slot, held, id_filter, stored
 from zipscope.llm.words import Words, chunks, mix, windows
 
 SHINGLE = 5
-#: A pair at a similarity of 0.85 shares no band once in 13,000 times.
-BANDS, BAND_ROWS = 20, 6
+#: A pair at a similarity of 0.8 shares no band once in 14,000 times.
+BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 #: Registers hold 1 - log(x / SCALE) to this base.
 BASE, SCALE = 1.001, 20.0
