@@ -13,7 +13,7 @@ from zipscope.llm.benchmark_leaks import benchmark_leaks
 from zipscope.llm.near_duplicates import near_duplicates
 from zipscope.llm.repeated_passages import remove_repeated_passages
 from zipscope.llm.source_mix import mixed_documents
-from zipscope.llm.tables import stored
+from zipscope.llm.tables import document_key, stored
 from zipscope.llm.toxicity import toxicity
 from zipscope.sources.tracker import read_table
 
@@ -27,17 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs, ALIKE).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    """One document of each group of near-duplicates; rows that share an id are one document."""
+    docs = docs.withColumn("_key", document_key())
+    found = near_duplicates(docs.select(F.col("_key").alias("doc_id"), "text"), ALIKE)
+    return docs.dropDuplicates(["_key"]).join(found.where("NOT kept").select(F.col("doc_id").alias("_key")), "_key", "left_anti").drop("_key")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that repeat earlier ones; those that hold nothing else go."""
-    cut = remove_repeated_passages(docs, layout=True).where("n_removed = 0 OR n_removed < n_words")
-    text = F.when(F.col("had_text"), F.col("cut"))
-    return (docs.withColumn("had_text", F.col("text").isNotNull()).drop("text")
-            .join(cut.select("doc_id", F.col("text").alias("cut")), "doc_id")
-            .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    row = F.struct(*(c for c in docs.columns if c != "text"), F.col("text").isNotNull().alias("had_text"))
+    cut = remove_repeated_passages(docs.select("doc_id", "text", row.alias("row")), layout=True, carry=("row",))
+    return (cut.where("n_removed = 0 OR n_removed < n_words").select("row.*", F.when(F.col("row.had_text"), F.col("text")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,3 +24,9 @@ def test_documents_four_fifths_alike_are_near_duplicates(spark, sf001):
         rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join([*text[:30], "new", *text[31:60], "new", *text[61:]]))]
     kept = P.drop_near_duplicates(spark, table(spark, rows), sf001).collect()
     assert sorted(r.doc_id for r in kept) == list(range(0, 40, 2))
+
+
+def test_repeated_rows_are_one_document(spark, sf001):
+    docs = table(spark, [(1, " ".join(prose(1)))] * 5 + [(2, " ".join(prose(2)))])
+    assert sorted(r.doc_id for r in P.drop_near_duplicates(spark, docs, sf001).collect()) == [1, 2]
+    assert sorted(map(tuple, P.cut_repeated_passages(spark, docs, sf001).collect())) == sorted(map(tuple, docs.collect()))

@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sketches = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key binary, registers binary"), "sketches")
     unique = stored(sketches.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
                     .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "sets")
-    first = sketches.join(unique.select("doc_id"), "doc_id", "left_semi").where("set_key IS NOT NULL")
+    first = sketches.join(unique.select("doc_id"), "doc_id", "left_semi").where("set_key IS NOT NULL").dropDuplicates(["doc_id"])
 
     bands = first.select("doc_id", F.explode(F.expr(
         f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(registers, 1 + i * {2 * BAND_ROWS}, {2 * BAND_ROWS})))")).alias("bucket"))
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
              .select("doc_id", F.struct(F.lit(1).alias("kind"), F.col("bucket").alias("key"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("place"), "block"))
 
     wanted = context.broadcast(id_filter(touching, "doc_id"))
-    sets = docs.withColumn("slot", filter_slot("doc_id")).mapInArrow(lambda it: _pack(it, wanted), "doc_id long, shingles binary")
+    sets = docs.withColumn("slot", filter_slot("doc_id")).mapInArrow(lambda it: _pack(it, wanted), "doc_id long, shingles binary").dropDuplicates(["doc_id"])
     rows = small.unionByName(large).join(first.select("doc_id", "registers"), "doc_id").join(sets, "doc_id")
     links = (rows.repartition("place").sortWithinPartitions("place")
              .select(F.to_json("place").alias("place"), "doc_id", "block", "registers", "shingles")

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from zipscope.llm.tables import filter_slot, held, id_filter, stored
 from zipscope.llm.words import Words, chunks, mix, windows
@@ -140,7 +141,7 @@ def _cut(text: bytes, starts: np.ndarray, keep: np.ndarray, layout: bool) -> byt
     return b"".join(text[starts[a] : starts[b]] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def _strip(batches: Iterable[pa.RecordBatch], size: int, layout: bool) -> Iterator[pa.RecordBatch]:
+def _strip(batches: Iterable[pa.RecordBatch], size: int, layout: bool, carry: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     """Drop the words of windows listed in ``starts``, of windows equal to those, and of windows repeated in the text."""
     for batch in batches:
         listed = batch["starts"] if "starts" in batch.schema.names else pa.nulls(len(batch))
@@ -161,18 +162,18 @@ def _strip(batches: Iterable[pa.RecordBatch], size: int, layout: bool) -> Iterat
             removed = np.concatenate([[0], np.cumsum(~keep)])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"][a:b], pa.array(words.counts, pa.int64()), pa.array(removed[words.first[1:]] - removed[words.first[:-1]], pa.int64()),
-                pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
+                pa.array(kept, pa.binary()).cast(pa.string()), *(batch[c][a:b] for c in carry)], ["doc_id", "n_words", "n_removed", "text", *carry])
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, layout: bool = False) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, layout: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every document of ``(doc_id, text)``, with repeats cut out.
 
     A word goes if it lies in a window of ``size`` words that also begins earlier: in a document of
     smaller id, or further up in the same one. Windows are judged on the input. ``text`` holds the
     words kept, joined by single spaces or, with ``layout``, by their own white space; a null text counts as empty. Words are compared byte by
-    byte. Other columns are ignored. Ids are taken as unique and not null.
+    byte. Columns named in ``carry`` stay with their rows, others are ignored. Ids are taken as unique and not null.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carry)
     spark, gram = docs.sparkSession, max(1, size * 2 // 5)
     sketch = (docs.select("text").mapInArrow(lambda it: _sketch(it, size, gram), "block int, cells binary")
               .repartition("block").sortWithinPartitions("block").mapInArrow(_merge, "block int, twice binary, hot binary"))
@@ -194,11 +195,14 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, layout: bool =
 
     def choose(batches: Iterable[pa.RecordBatch], touched: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(held(cut.value, batch["slot"].to_numpy()) == touched)).select(["doc_id", "text"])
+            yield batch.filter(pa.array(held(cut.value, batch["slot"].to_numpy()) == touched)).select(["doc_id", "text", *carry])
 
     # Documents without repeats elsewhere are chosen and stripped in one step, so a task holds one Python worker, not two.
-    out = "doc_id long, n_words long, n_removed long, text string"
+    kinds = {c: docs.schema[c].dataType for c in ("doc_id", "text", *carry)}
+    rows = StructType([StructField(c, kind) for c, kind in kinds.items()])
+    out = StructType([StructField("doc_id", LongType()), StructField("n_words", LongType()), StructField("n_removed", LongType()),
+                      StructField("text", StringType()), *(StructField(c, kinds[c]) for c in carry)])
     slotted = docs.withColumn("slot", filter_slot("doc_id"))
-    whole = slotted.mapInArrow(lambda it: _strip(choose(it, False), size, layout), out)
-    touched = slotted.mapInArrow(lambda it: choose(it, True), "doc_id long, text string").join(later, "doc_id", "left")
-    return whole.unionByName(touched.mapInArrow(lambda it: _strip(it, size, layout), out))
+    whole = slotted.mapInArrow(lambda it: _strip(choose(it, False), size, layout, carry), out)
+    touched = slotted.mapInArrow(lambda it: choose(it, True), rows).join(later, "doc_id", "left")
+    return whole.unionByName(touched.mapInArrow(lambda it: _strip(it, size, layout, carry), out))

@@ -45,6 +45,11 @@ def held(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
+def document_key():
+    """The ``doc_id`` of a row; one without stands behind all others, under a hash of its text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64("text"), 2)))
+
+
 def labelled_sample(labels: DataFrame, docs: DataFrame, most: int) -> DataFrame:
     """Up to ``most`` labelled documents, picked by a hash of ``doc_id``, with their texts.
 
