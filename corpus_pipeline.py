@@ -6,6 +6,8 @@ returns a DataFrame. Between stages the documents are written, so a stage never
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,16 @@ from zipscope.sources.tracker import read_table
 ALIKE = 80
 
 
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents whose ids ``find`` does not return; rows without an id get one for it."""
+    docs = docs.withColumn("_key", document_key())
+    found = find(docs.withColumn("doc_id", F.col("_key")).drop("_key"))
+    return docs.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").drop("_key")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity models don't reject."""
-    return docs.join(toxicity(docs, read_table(spark, data_dir, "labels")).where("rejected").select("doc_id"), "doc_id", "left_anti")
+    return _without(docs, lambda keyed: toxicity(keyed, read_table(spark, data_dir, "labels")).where("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return docs.join(benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id"), "doc_id", "left_anti")
+    return _without(docs, lambda keyed: benchmark_leaks(keyed, read_table(spark, data_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 import random
 
 import corpus_pipeline as P
+from zipscope.llm.benchmark_leaks import benchmark_leaks
+from zipscope.llm.language_model import score_texts
+from zipscope.llm.repeated_passages import remove_repeated_passages
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -30,3 +33,14 @@ def test_repeated_rows_are_one_document(spark, sf001):
     docs = table(spark, [(1, " ".join(prose(1)))] * 5 + [(2, " ".join(prose(2)))])
     assert sorted(r.doc_id for r in P.drop_near_duplicates(spark, docs, sf001).collect()) == [1, 2]
     assert sorted(map(tuple, P.cut_repeated_passages(spark, docs, sf001).collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_rows_without_an_id(spark, sf001):
+    passage = " ".join(prose(9, 30))
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").where("text IS NOT NULL").orderBy("item_id").first()
+    docs = table(spark, [(1, f"{' '.join(prose(1))} {passage}"), (None, f"{' '.join(prose(2))} {passage}"), (None, " ".join(prose(3))), (None, item.text)])
+    assert {(r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).where("n_words > 99").collect()} == {(1, 130, 0), (None, 130, 30), (None, 100, 0)}
+    assert sorted(r.n_tokens for r in score_texts(docs, docs).where("doc_id IS NULL").collect())[-2:] == [101, 131]
+    assert (None, item.item_id) in {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, spark.read.parquet(f"{sf001}/benchmark.parquet")).collect()}
+    for stage, n in ((P.drop_toxic, 4), (P.drop_near_duplicates, 4), (P.cut_repeated_passages, 4), (P.drop_benchmark_leaks, 3)):
+        assert stage(spark, docs, sf001).count() == n, stage

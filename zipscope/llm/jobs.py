@@ -53,8 +53,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bucket_of(parts: int):
-    """A fixed split of the documents by the checksum of their id's digits."""
-    return F.crc32(F.col("doc_id").cast("string")) % parts
+    """A fixed split of the documents by the checksum of their id's digits, or of nothing without an id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

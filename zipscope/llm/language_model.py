@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipscope.llm.tables import stored
+from zipscope.llm.tables import document_key, stored
 from zipscope.llm.words import Words, chunks, mix
 
 #: Tokens whose counts travel with the model.
@@ -148,7 +148,6 @@ def _score(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
     """A row for each text with what its frequent tokens and classes add up to, and a row for each of its other tokens."""
     frequent, counts, rank, bias, within, weights = model.value
     for batch in batches:
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for a, b, words in chunks(batch["text"]):
             tokens, n = Tokens(words), b - a
             classes, rows, at = _features(tokens, frequent, rank)
@@ -164,13 +163,13 @@ def _score(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
             _, first, times = np.unique(mix(text.astype(np.uint64), 11) ^ values, return_index=True, return_counts=True)
             m = len(first)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([ids[a:b], ids[a:b][text[first]]]), pa.int64()),
+                *(batch[c].take(pa.array(np.concatenate([np.arange(a, b), a + text[first]]), pa.int64())) for c in ("doc_id", "key")),
                 pa.array(np.concatenate([mix(np.arange(a, b, dtype=np.uint64), 12), values[first]]).view(np.int64)),
                 pa.array(np.concatenate([np.zeros(n), times]), pa.int32()),
                 pa.array(np.concatenate([words.counts + 1, np.zeros(m)]), pa.int64()),
                 pa.array(np.concatenate([np.bincount(tokens.text[known], minlength=n), np.zeros(m)]), pa.int64()),
                 pa.array(np.concatenate([count_log, np.zeros(m)])), pa.array(np.concatenate([class_log, np.zeros(m)]))],
-                ["doc_id", "token", "times", "n_tokens", "n_known", "count_log", "class_log"])
+                ["doc_id", "key", "token", "times", "n_tokens", "n_known", "count_log", "class_log"])
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -179,7 +178,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Tokens are the text's words, A-Z lower-cased, and one end; null texts are empty. The model and the
     counts come from the texts of ``training``. ``base_score`` is the log10 probability by token counts
     alone, ``score`` that by the model; ``n_known`` counts tokens that occur in training. Ids are taken
-    as unique and not null. With nothing to learn from, every token is new.
+    as unique; rows without one are told apart by their texts. With nothing to learn from, every token is new.
     """
     context = docs.sparkSession.sparkContext
     training = training.select("text")
@@ -209,11 +208,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         weights[k] = np.frombuffer(bytes(row), np.float32).reshape(-1, CLASSES)
     model = context.broadcast((*start, weights.reshape(ROWS, CLASSES)))
 
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(lambda it: _score(it, model), "doc_id long, token long, times int, n_tokens long, n_known long, count_log double, class_log double"))
+    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("key"), "text")
+            .mapInArrow(lambda it: _score(it, model), "doc_id long, key long, token long, times int, n_tokens long, n_known long, count_log double, class_log double"))
     known = F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)
     count_log = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + EXTRA)
-    sums = (rows.join(vocabulary.select("token", "n"), "token", "left").groupBy("doc_id")
+    sums = (rows.join(vocabulary.select("token", "n"), "token", "left").groupBy("key", "doc_id")
             .agg(F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + known).alias("n_known"),
                  F.sum(F.col("count_log") + count_log).alias("count_log"), F.sum("class_log").alias("class_log")))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from zipscope.llm.tables import filter_slot, held, id_filter, stored
+from zipscope.llm.tables import document_key, filter_slot, held, id_filter, stored
 from zipscope.llm.words import Words, chunks, mix, windows
 
 WINDOW = 20
@@ -171,9 +171,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, layout: bool =
     A word goes if it lies in a window of ``size`` words that also begins earlier: in a document of
     smaller id, or further up in the same one. Windows are judged on the input. ``text`` holds the
     words kept, joined by single spaces or, with ``layout``, by their own white space; a null text counts as empty. Words are compared byte by
-    byte. Columns named in ``carry`` stay with their rows, others are ignored. Ids are taken as unique and not null.
+    byte. Columns named in ``carry`` stay with their rows, others are ignored. Ids are taken as unique. Rows
+    without an id come after all others; of these, equal texts don't count as repeats of each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carry)
+    docs = docs.select(document_key().alias("doc_id"), "text", F.col("doc_id").cast("long").alias("_id"), *carry)
+    carry = ("_id", *carry)
     spark, gram = docs.sparkSession, max(1, size * 2 // 5)
     sketch = (docs.select("text").mapInArrow(lambda it: _sketch(it, size, gram), "block int, cells binary")
               .repartition("block").sortWithinPartitions("block").mapInArrow(_merge, "block int, twice binary, hot binary"))
@@ -205,4 +207,5 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, layout: bool =
     slotted = docs.withColumn("slot", filter_slot("doc_id"))
     whole = slotted.mapInArrow(lambda it: _strip(choose(it, False), size, layout, carry), out)
     touched = slotted.mapInArrow(lambda it: choose(it, True), rows).join(later, "doc_id", "left")
-    return whole.unionByName(touched.mapInArrow(lambda it: _strip(it, size, layout, carry), out))
+    cut_docs = whole.unionByName(touched.mapInArrow(lambda it: _strip(it, size, layout, carry), out))
+    return cut_docs.select(F.col("_id").alias("doc_id"), "n_words", "n_removed", "text", *carry[1:])
