@@ -131,6 +131,12 @@ def test_chat_round_trip(spark):
     def newest_first(messages):
         return "".join(f"{m['role']}: {m['text']}\n" for m in reversed(messages))
 
+    def numbered(messages):
+        assert all(m["text"] is not None for m in messages)
+        return "".join(f"{i} {m['role']}: {m['text']}\n" for i, m in enumerate(messages))
+
+    pieces = format_conversations(table.where("conv_id = 1"), numbered).orderBy("turn").collect()
+    assert "".join(r.piece for r in pieces) == numbered([{"role": role or "", "text": text or ""} for c, _, role, text in rows if c == 1])
     assert not format_conversations(table).where("rewrites").count()
     assert format_conversations(table, newest_first).where("rewrites").count() > 0
     assert conversation_digests(format_conversations(table.limit(0))).count() == 0

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A turn is rendered after the first and the latest turns of its conversation, this many each.
+#: A turn of a long conversation is first rendered after the first and the latest turns only, this many each.
 OPENING, LATEST = 2, 6
 
 _CONTROL = r"(?:/?s>|/?INST\])"
@@ -52,10 +52,10 @@ def _shared(a: str, b: str) -> int:
 
 
 class Renderer:
-    """Renders one conversation turn by turn."""
+    """Renders one conversation turn by turn, on request with turns left out between the first and the latest."""
 
-    def __init__(self, template: Callable[[list[dict]], str]):
-        self.template, self.past, self.before = template, [], template([])
+    def __init__(self, template: Callable[[list[dict]], str], short: bool = False):
+        self.template, self.short, self.past, self.before = template, short, [], template([])
 
     def add(self, role: str, text: str) -> dict:
         def after(said: str) -> str:
@@ -67,7 +67,7 @@ class Renderer:
         end = len(whole) - (len(a) - start - 1)
         out = {"piece": whole[same:], "text_from": max(0, start - same), "text_to": max(0, end - same), "rewrites": same < len(self.before)}
         self.past.append({"role": role, "text": text})
-        if len(self.past) > OPENING + LATEST:
+        if self.short and len(self.past) > OPENING + LATEST:
             del self.past[OPENING]
             self.before = self.template(self.past)
         else:
@@ -75,17 +75,40 @@ class Renderer:
         return out
 
 
+def render_turns(turns: list[dict], template: Callable[[list[dict]], str]) -> list[dict]:
+    """What each turn adds. Turns are left out ahead of it only where the result is that of the whole conversation."""
+    def pieces(short: bool) -> list[dict]:
+        renderer = Renderer(template, short)
+        return [renderer.add(t["role"], t["text"]) for t in turns]
+
+    if len(turns) > OPENING + LATEST:
+        try:
+            out = pieces(True)
+            if template([]) + "".join(p["piece"] for p in out) == template(turns) and not any(p["rewrites"] for p in out):
+                return out
+        except Exception:
+            pass  # a template may refuse a conversation with turns left out
+    return pieces(False)
+
+
 def _render(batches: Iterable[pa.RecordBatch], template: Callable[[list[dict]], str]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("piece", pa.string()), ("text_from", pa.int64()), ("text_to", pa.int64()), ("rewrites", pa.bool_())])
-    conversation = renderer = None
+    rows: list[dict] = []
+
+    def result() -> list[dict]:
+        turns = [{"role": r["role"] or "", "text": r["text"] or ""} for r in rows]
+        return [{"conv_id": r["conv_id"], "turn": r["turn"], "role": t["role"]} | p for r, t, p in zip(rows, turns, render_turns(turns, template))]
+
     for batch in batches:
         out = []
         for row in batch.to_pylist():
-            if renderer is None or row["conv_id"] != conversation:
-                conversation, renderer = row["conv_id"], Renderer(template)
-            role = row["role"] or ""
-            out.append({"conv_id": conversation, "turn": row["turn"], "role": role} | renderer.add(role, row["text"] or ""))
+            if rows and row["conv_id"] != rows[0]["conv_id"]:
+                out += result()
+                rows = []
+            rows.append(row)
         yield pa.RecordBatch.from_pylist(out, schema)
+    if rows:
+        yield pa.RecordBatch.from_pylist(result(), schema)
 
 
 def format_conversations(rows: DataFrame, template: Callable[[list[dict]], str] = tagged_turns) -> DataFrame:
@@ -95,8 +118,8 @@ def format_conversations(rows: DataFrame, template: Callable[[list[dict]], str]
     within a partition. ``text_from`` and ``text_to`` bound the turn's own text in its piece. Where
     ``rewrites`` is true, the template changed earlier output and pieces don't add up. Null roles and
     texts are empty. Rows go by turn, null first, ties by role and text; repeated rows are turns of
-    their own, and rows without ``conv_id`` form one conversation. A template may look at the first
-    and latest turns ahead of the one it renders, so long conversations take time in proportion.
+    their own, and rows without ``conv_id`` form one conversation. Long conversations take time in
+    proportion, or by the square of their turns if the template looks at more than the first and latest turns.
     """
     order = ["conv_id", "turn", "role", "text"]
     rows = rows.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
