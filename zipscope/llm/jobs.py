@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipscope.llm import benchmark_leaks, chat_format, language_id, language_model, near_duplicates, repeated_passages, source_mix, toxicity, url_rules, vector_search
+from zipscope.llm import (benchmark_leaks, chat_format, filter_audit, language_id, language_model, near_duplicates, repeated_passages, source_mix,
+                          token_counts, toxicity, url_rules, vector_search)
+from zipscope.llm.vocabularies import Vocabulary
+from zipscope.session import shared_dir
 from zipscope.sources.tracker import read_table
 
 
@@ -69,3 +74,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scores = language_model.score_texts(docs, docs.where(_bucket_of(10) != 0))
     return scores.select("doc_id", (_bucket_of(10) == 0).alias("held_out"), *scores.columns[1:])
+
+
+def tokenizer(name: str) -> Vocabulary:
+    """A tokenizer file of the folder that ``TOKENIZER_DIR`` names."""
+    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, most: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of ``most`` tokens.
+
+    Counts are kept in the session's shared folder, for all later runs there.
+    """
+    counts = token_counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), f"{shared_dir(spark)}/token-counts")
+    return counts.withColumn("over_limit", F.col("n_tokens") > most)
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes per language, in every order in which they can run."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
