@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipscope.llm import (benchmark_leaks, chat_format, filter_audit, language_id, language_model, near_duplicates, repeated_passages, source_mix,
-                          token_counts, toxicity, url_rules, vector_search)
+                          token_alignment, token_counts, toxicity, url_rules, vector_search)
 from zipscope.llm.vocabularies import Vocabulary
-from zipscope.session import shared_dir
+from zipscope.session import run_dir
 from zipscope.sources.tracker import read_table
 
 
@@ -81,12 +81,18 @@ def tokenizer(name: str) -> Vocabulary:
     return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, most: int = 512) -> DataFrame:
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two vocabularies' tokens line up in every document, with each link's count in all of them."""
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None, most: int = 512) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of ``most`` tokens.
 
-    Counts are kept in the session's shared folder, for all later runs there.
+    Runs that name the same ``cache`` folder count each text once between them; without one, a run starts its own.
     """
-    counts = token_counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), f"{shared_dir(spark)}/token-counts")
+    cache = cache or run_dir(spark, "token-counts")
+    counts = token_counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > most)
 
 

@@ -26,13 +26,13 @@ CHUNK = 500_000
 FREQUENT = 10_000
 
 
-def runs(texts: list[str]) -> Iterator[list[str]]:
-    """Texts in runs of about ``CHUNK`` characters."""
+def runs(texts: list[str], chunk: int = CHUNK) -> Iterator[list[str]]:
+    """Texts in runs of about ``chunk`` characters."""
     run, size = [], 0
     for text in texts:
         run.append(text)
         size += len(text)
-        if size >= CHUNK:
+        if size >= chunk:
             yield run
             run, size = [], 0
     yield run

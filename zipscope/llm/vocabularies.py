@@ -15,7 +15,7 @@ from hashlib import sha256
 from importlib.metadata import version
 
 #: Words remembered by a task, and the longest one worth it in characters.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 #: Spaces at which a text can't simply be split, and the places where it still can be cut.
 UNEVEN, BETWEEN = re.compile(r"\A | (?:\s|\Z)"), re.compile(r"(?<=\S)(?= \S)")
 #: Letters that every release of Unicode knows, then ASCII punctuation other than the apostrophe of contractions.
@@ -80,6 +80,15 @@ class Encoder:
                         and not kind["normalizer"] and kind["model"]["type"] == "BPE" and not special and not loose)
         self.letters = byte_letters()
 
+    def token_bytes(self) -> list[bytes]:
+        """The UTF-8 bytes that each id stands for in a text."""
+        if self.pieces:
+            names = map(self.tokenizer.id_to_piece, range(self.tokenizer.vocab_size()))
+            return [bytes([int(name[3:5], 16)]) if self.tokenizer.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        written = {letter: byte for byte, letter in self.letters.items()}
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        return [bytes(map(written.__getitem__, name)) if written.keys() >= set(name) else name.encode() for name in names]
+
     def cut(self, text: str) -> list[str]:
         """The words of a text, without the one space before each but the first."""
         if not self.by_word:
@@ -130,6 +139,7 @@ class Learned(dict):
         if len(self) > REMEMBERED:
             self.clear()
         new = list(set(words) - self.keys())
-        self.update(zip(new, self.ask(new)))
+        for k in range(0, len(new), 5000):
+            self.update(zip(new[k : k + 5000], self.ask(new[k : k + 5000])))
         self.passing = [word for word in new if len(word) > LONGEST]
         return self
