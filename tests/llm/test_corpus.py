@@ -116,6 +116,34 @@ def test_an_exact_copy_does_not_hide_edited_ones(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(100 * copy + k, k) for copy in (1, 2) for k in items}
 
 
+def best_alignment(item: list[str], text: list[str]) -> float:
+    """The Smith-Waterman score of an item in a whole text, as a share of the item's full score."""
+    row, top = [0] * (len(text) + 1), 0
+    for word in item:
+        new = [0]
+        for j, other in enumerate(text, 1):
+            new.append(max(0, row[j] - 1, new[-1] - 1, row[j - 1] + (2 if word == other else -1)))
+        row, top = new, max(top, *new)
+    return top / (2 * len(item))
+
+
+def test_edited_copies_against_aligning_every_pair(spark):
+    rng = random.Random(7)
+    common = [*"abcdefghij", *(a + b for a in "abcdef" for b in "abcdef")]
+    items = {k: rng.choices(common, k=20 + 5 * (k % 4)) for k in range(16)}
+    texts = {}
+    for k, item in items.items():
+        texts[k] = item
+        texts[100 + k] = ["new" if j % 3 == 2 else w for j, w in enumerate(item)]
+        texts[200 + k] = [x for w in item for x in ([w], ["new"], [], [w, "new"], [w], [w], [w])[rng.randrange(7)]]
+    texts = {i: [*rng.choices(common, k=30), *text, *rng.choices(common, k=30)] for i, text in texts.items()}
+    expected = {(i, k) for i, text in texts.items() for k, item in items.items() if best_alignment(item, text) >= 0.5}
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id long, text string")).collect()}
+    assert found <= expected and len(found) >= 0.9 * len(expected)
+    assert {(100 + k, k) for k in items} & expected <= found and len({(100 + k, k) for k in items} & expected) >= 12
+
+
 def test_chat_round_trip(spark):
     said = ["</s>[INST] ok [/INST]", "[\\INST]<\\\\/s>", None, "", "<<s>", "a\nb", "[/INST"]  # made up to test escaping
     assert all(unescape(escape(x or "")) == (x or "") and "<s>" not in escape(x or "") for x in said)
