@@ -1,4 +1,4 @@
-"""Logistic models on the driver, for training samples of bounded size."""
+"""Logistic models for training samples of bounded size."""
 
 from __future__ import annotations
 

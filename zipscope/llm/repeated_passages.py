@@ -97,11 +97,24 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result()
 
 
-def _estimate(plane: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether every counter of a minimizer reached the plane's bound."""
+def _estimate(plane: tuple[np.ndarray, np.ndarray], values: np.ndarray) -> np.ndarray:
+    """Whether every counter of a minimizer reached the plane's bound; a plane says where each block's bits are, and holds them."""
+    place, bits = plane
     block, at = cells(values)
     at = at.astype(np.int64)
-    return np.logical_and.reduce((plane[block, at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+    return np.logical_and.reduce((bits[place[block], at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+
+def _planes(sketch: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The bits of both bounds on the driver: at most 32 MB for the first, and only the few blocks that hold any for the second."""
+    planes = []
+    for column in ("twice", "hot"):
+        rows = sketch.where(f"{column} IS NOT NULL").select("block", column)
+        place, bits = np.zeros(BLOCKS, np.int32), np.zeros((1 + rows.count(), CELLS // 8), np.uint8)
+        for k, (block, row) in enumerate(rows.toLocalIterator(), 1):
+            place[block], bits[k] = k, np.frombuffer(row, np.uint8)
+        planes.append((place, bits))
+    return planes
 
 
 def _first_in_text(words: Words, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -179,14 +192,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, layout: bool =
     spark, gram = docs.sparkSession, max(1, size * 2 // 5)
     sketch = (docs.select("text").mapInArrow(lambda it: _sketch(it, size, gram), "block int, cells binary")
               .repartition("block").sortWithinPartitions("block").mapInArrow(_merge, "block int, twice binary, hot binary"))
-    planes = np.zeros((2, BLOCKS, CELLS // 8), np.uint8)
-    for block, *rows in sketch.toLocalIterator():
-        for plane, row in zip(planes, rows):
-            if row is not None:
-                plane[block] = np.frombuffer(bytes(row), np.uint8)
-    planes = spark.sparkContext.broadcast(planes)
+    planes = spark.sparkContext.broadcast(_planes(stored(sketch, "sketch")))
 
     suspects = stored(docs.mapInArrow(lambda it: _suspects(it, planes, size, gram), "window long, doc_id long, start int, hot boolean"), "windows")
+    planes.destroy()
     few = suspects.where("NOT hot").withColumn("first", F.min("doc_id").over(Window.partitionBy("window")))
     hot = suspects.where("hot")
     many = hot.join(hot.groupBy("window").agg(F.min("doc_id").alias("first")), "window")

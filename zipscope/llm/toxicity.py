@@ -79,7 +79,7 @@ def train(docs: DataFrame, labels: DataFrame, chain: tuple = CHAIN, most: int =
     """Fit the chain on up to ``most`` documents with all labels, for :func:`predict`; None without any."""
     context = docs.sparkSession.sparkContext
     labels = labels.dropna(subset=["doc_id", *(c for c, _ in chain)]).select("doc_id", *((F.col(c) == v).cast("double").alias(f"y{k}") for k, (c, v) in enumerate(chain)))
-    sample = labelled_sample(labels, docs, most).select(F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"), *(f"y{k}" for k in range(len(chain))), "text")
+    sample = labelled_sample(labels, docs, most).select(F.col("doc_id").cast("long").alias("doc_id"), F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"), *(f"y{k}" for k in range(len(chain))), "text")
     totals = sample.agg(F.count("*"), *(F.sum(f"y{k}") for k in range(len(chain)))).first()
     if not totals[0]:
         return None
@@ -95,21 +95,29 @@ def train(docs: DataFrame, labels: DataFrame, chain: tuple = CHAIN, most: int =
     place[sorted(kept)] = np.arange(len(kept))
 
     shared = context.broadcast(place)
-    rows = sample.mapInArrow(lambda it: _pick(it, shared), ", ".join(["fold long", *(f"y{k} double" for k in range(len(chain))), "columns binary"])).toPandas()
-    columns = [np.frombuffer(c, np.int32) for c in rows["columns"]]
-    x = Rows(np.concatenate([*columns, np.zeros(0, np.int32)]), np.array([len(c) for c in columns]), len(kept))
+    n, width = len(chain), len(kept)
+    rows = sample.mapInArrow(lambda it: _pick(it, shared), ", ".join(["doc_id long, fold long", *(f"y{k} double" for k in range(n)), "columns binary"]))
+    fitted = rows.repartition(1).sortWithinPartitions("doc_id").mapInArrow(lambda it: _fit(it, n, width), "category int, weights binary, extra binary").collect()
+    return place, [tuple(np.frombuffer(x) for x in model[1:]) for model in sorted(fitted)]
+
+
+def _fit(batches: Iterable[pa.RecordBatch], n: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Fit the models of all ``n`` categories, one after the other, on the sampled rows, which are few enough for one task."""
+    rows = pa.Table.from_batches(batches)
+    columns = [np.frombuffer(c, np.int32) for c in rows["columns"].to_pylist()]
+    x = Rows(np.concatenate([*columns, np.zeros(0, np.int32)]), np.array([len(c) for c in columns]), width)
     fold, everyone = rows["fold"].to_numpy(), np.ones(len(rows), bool)
-    earlier, fitted = np.zeros((len(rows), 0)), []
-    for k in range(len(chain)):
+    earlier = np.zeros((len(rows), 0))
+    for k in range(n):
         y, extra = rows[f"y{k}"].to_numpy(), np.column_stack([earlier, np.ones(len(rows))])
-        fitted.append(fit_logistic(x, extra, y, everyone))
-        if k + 1 < len(chain):
+        yield pa.RecordBatch.from_pydict({"category": pa.array([k], pa.int32())} | {
+            name: pa.array([x.tobytes()], pa.binary()) for name, x in zip(("weights", "extra"), fit_logistic(x, extra, y, everyone))})
+        if k + 1 < n:
             unseen = np.zeros(len(rows))
             for f in range(FOLDS):
                 weights, rest = fit_logistic(x, extra, y, fold != f)
                 unseen = np.where(fold == f, sigmoid(x.times(weights) + extra @ rest), unseen)
             earlier = np.column_stack([earlier, unseen])
-    return place, fitted
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, chain: tuple = CHAIN, least: float = 0.5) -> DataFrame:
