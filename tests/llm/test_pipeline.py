@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as P
 from zipscope.llm.benchmark_leaks import benchmark_leaks
 from zipscope.llm.language_model import score_texts
@@ -16,7 +18,7 @@ def prose(seed: int, n: int = 100) -> list[str]:
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(i, text, "en", f"s{i}", len(text)) for i, text in rows], DOCS)
+    return spark.createDataFrame([(i, text, "en", f"s{i}", len(text or "")) for i, text in rows], DOCS)
 
 
 def test_documents_four_fifths_alike_are_near_duplicates(spark, sf001):
@@ -44,3 +46,24 @@ def test_rows_without_an_id(spark, sf001):
     assert (None, item.item_id) in {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, spark.read.parquet(f"{sf001}/benchmark.parquet")).collect()}
     for stage, n in ((P.drop_toxic, 4), (P.drop_near_duplicates, 4), (P.cut_repeated_passages, 4), (P.drop_benchmark_leaks, 3)):
         assert stage(spark, docs, sf001).count() == n, stage
+
+
+def test_columns_of_any_name_stay(spark, sf001):
+    names = ["_key", "key", "had_text", "row", "rejected", "copies", "_copies", "columns", "slot", "_id", "d", "k"]
+    docs = table(spark, [(i, " ".join(prose(i))) for i in range(4)] + [(4, None), (5, "")]).selectExpr("*", *(f"doc_id AS {name}" for name in names))
+    expected = sorted(map(tuple, docs.collect()), key=str)
+    for stage in (P.drop_toxic, P.drop_near_duplicates, P.cut_repeated_passages, P.drop_benchmark_leaks):
+        assert sorted(map(tuple, stage(spark, docs, sf001).collect()), key=str) == expected, stage
+    mixed = P.mix(spark, docs.withColumn("copy", F.lit("old")), sf001)
+    assert mixed.columns == [*docs.columns, "copy"] and all(len({r[name] for name in names}) == 1 for r in mixed.collect())
+
+
+def test_all_stages_one_after_another(spark, sf001):
+    labels, items = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("labels", "benchmark"))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    out = P.run(spark, sf001)
+    kept = {r.doc_id for r in out.collect()}
+    toxic = {r.doc_id for r in labels.where("toxic = 1").collect()}
+    leaks = {r.doc_id for r in benchmark_leaks(docs, items).where("score > 0.99").collect()}
+    assert out.columns == [*docs.columns, "copy"] and len(kept & toxic) <= 0.1 * len(toxic) and not kept & leaks
+    assert len(kept) > 0.5 * docs.count()

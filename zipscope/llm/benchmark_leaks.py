@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipscope.llm.tables import FILTER_BITS, held
+from zipscope.llm.tables import FILTER_BITS, Shared, held
 from zipscope.llm.words import chunks, mix
 
 #: The words of a seed, counted from its first. Equal words make equal seeds, whatever was left out.
@@ -115,7 +115,7 @@ def rare_seeds(docs: DataFrame, items: pa.Table) -> tuple[np.ndarray, ...]:
     first = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(n for _, n in found)]))
     values, at = seeds(words, first)
     holders = np.searchsorted(first, at, "right") - 1
-    everything = docs.sparkSession.sparkContext.broadcast((words, first, values, holders))
+    everything = Shared(docs, (words, first, values, holders))
     seen = (docs.select("text").mapInArrow(lambda batches: _count_seeds(batches, Items(*everything.value)), "place long, n long")
             .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
     distinct, place = np.unique(values, return_inverse=True)
@@ -173,7 +173,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST) ->
     def search(k: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         table = part.toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast((rare_seeds(docs, table), table["item_id"].combine_chunks()))
+        shared = Shared(docs, (rare_seeds(docs, table), table["item_id"].combine_chunks()))
         return docs.mapInArrow(lambda batches: _find(batches, Items(*shared.value[0]), shared.value[1], least),
                                "doc_id long, item_id long, score double, end_word long")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipscope.llm.components import connected_components
-from zipscope.llm.tables import filter_slot, held, id_filter, stored
+from zipscope.llm.tables import Shared, filter_slot, held, id_filter, stored
 from zipscope.llm.words import Words, chunks, mix, windows
 
 SHINGLE = 5
@@ -159,7 +159,6 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Other columns are ignored. Ids are taken as unique; rows without an id link with nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    context = docs.sparkSession.sparkContext
     sketches = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key binary, registers binary"), "sketches")
     unique = stored(sketches.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
                     .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "sets")
@@ -183,7 +182,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
              .select("doc_id", F.struct(F.lit(1).alias("kind"), F.col("bucket").alias("key"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("place"), "block"))
 
-    wanted = context.broadcast(id_filter(touching, "doc_id"))
+    wanted = Shared(docs, id_filter(touching, "doc_id"))
     sets = docs.withColumn("slot", filter_slot("doc_id")).mapInArrow(lambda it: _pack(it, wanted), "doc_id long, shingles binary").dropDuplicates(["doc_id"])
     rows = small.unionByName(large).join(first.select("doc_id", "registers"), "doc_id").join(sets, "doc_id")
     links = (rows.repartition("place").sortWithinPartitions("place")

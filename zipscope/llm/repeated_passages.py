@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from zipscope.llm.tables import document_key, filter_slot, held, id_filter, stored
+from zipscope.llm.tables import Shared, document_key, filter_slot, held, id_filter, stored
 from zipscope.llm.words import Words, chunks, mix, windows
 
 WINDOW = 20
@@ -106,15 +106,15 @@ def _estimate(plane: tuple[np.ndarray, np.ndarray], values: np.ndarray) -> np.nd
 
 
 def _planes(sketch: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The bits of both bounds on the driver: at most 32 MB for the first, and only the few blocks that hold any for the second."""
-    planes = []
-    for column in ("twice", "hot"):
-        rows = sketch.where(f"{column} IS NOT NULL").select("block", column)
-        place, bits = np.zeros(BLOCKS, np.int32), np.zeros((1 + rows.count(), CELLS // 8), np.uint8)
-        for k, (block, row) in enumerate(rows.toLocalIterator(), 1):
-            place[block], bits[k] = k, np.frombuffer(row, np.uint8)
-        planes.append((place, bits))
-    return planes
+    """The bits of both bounds on the driver: 32 MB for the first, and for the second only the few blocks that hold any."""
+    twice, hot = np.zeros((BLOCKS, CELLS // 8), np.uint8), {}
+    for block, *rows in sketch.toLocalIterator():
+        twice[block] = np.frombuffer(rows[0], np.uint8)
+        if rows[1] is not None:
+            hot[block] = np.frombuffer(rows[1], np.uint8)
+    place = np.zeros(BLOCKS, np.int32)
+    place[list(hot)] = np.arange(1, 1 + len(hot))
+    return [(np.arange(BLOCKS, dtype=np.int32), twice), (place, np.stack([np.zeros(CELLS // 8, np.uint8), *hot.values()]))]
 
 
 def _first_in_text(words: Words, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -189,20 +189,20 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, layout: bool =
     """
     docs = docs.select(document_key().alias("doc_id"), "text", F.col("doc_id").cast("long").alias("_id"), *carry)
     carry = ("_id", *carry)
-    spark, gram = docs.sparkSession, max(1, size * 2 // 5)
+    gram = max(1, size * 2 // 5)
     sketch = (docs.select("text").mapInArrow(lambda it: _sketch(it, size, gram), "block int, cells binary")
               .repartition("block").sortWithinPartitions("block").mapInArrow(_merge, "block int, twice binary, hot binary"))
-    planes = spark.sparkContext.broadcast(_planes(stored(sketch, "sketch")))
+    planes = Shared(docs, _planes(sketch))
 
     suspects = stored(docs.mapInArrow(lambda it: _suspects(it, planes, size, gram), "window long, doc_id long, start int, hot boolean"), "windows")
-    planes.destroy()
+    planes.packed.destroy()
     few = suspects.where("NOT hot").withColumn("first", F.min("doc_id").over(Window.partitionBy("window")))
     hot = suspects.where("hot")
     many = hot.join(hot.groupBy("window").agg(F.min("doc_id").alias("first")), "window")
     later = few.unionByName(many).where("doc_id > first").select("doc_id", "start")
     later = stored(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeats")
 
-    cut = spark.sparkContext.broadcast(id_filter(later, "doc_id"))
+    cut = Shared(docs, id_filter(later, "doc_id"))
 
     def choose(batches: Iterable[pa.RecordBatch], touched: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:

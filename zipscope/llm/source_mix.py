@@ -76,8 +76,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST, seed: int = 0) -> DataFrame:
     """The mix itself: each document as often as :func:`mix_sources` takes it, with a ``copy`` number from 1.
 
-    Rows that share an id, or have none, are taken as often as the first of them by that order.
+    Rows that share an id, or have none, are taken as often as the first of them by that order. A column ``copy`` of the documents gives way.
     """
-    copies = mix_sources(docs, weights, most, seed).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (docs.alias("d").join(copies.withColumnRenamed("doc_id", "_id").alias("c"), F.expr("d.doc_id <=> c._id"))
-            .select("d.*", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy")))
+    copies = mix_sources(docs, weights, most, seed).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    return (docs.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"))
+            .select(*(F.col(f"d.`{c}`") for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(1), F.col("c.copies").cast("int"))).alias("copy")))

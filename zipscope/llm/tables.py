@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
+from functools import cached_property
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +24,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Shared:
+    """A value of bounded size for all tasks, sent compressed.
+
+    Every executor keeps a file of each broadcast until it collects its garbage, and maps of fixed size are mostly empty.
+    """
+
+    def __init__(self, df: DataFrame, value):
+        self.packed = df.sparkSession.sparkContext.broadcast(zlib.compress(pickle.dumps(value, 5), 1))
+
+    @cached_property
+    def value(self):
+        return pickle.loads(zlib.decompress(self.packed.value))
+
+
 def id_filter(ids: DataFrame, column: str, bits: int = FILTER_BITS, hashed: bool = False) -> np.ndarray:
     """A bitmap of fixed size that holds every id of a column at its :func:`filter_slot`.
 
@@ -45,9 +63,10 @@ def held(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
-def document_key():
-    """The ``doc_id`` of a row; one without stands behind all others, under a hash of its text."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64("text"), 2)))
+def document_key(table: str = ""):
+    """The ``doc_id`` of a row, in a table of that alias; one without stands behind all others, under a hash of its text."""
+    doc_id, text = (f"{table}.{c}" if table else c for c in ("doc_id", "text"))
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64(text), 2)))
 
 
 def labelled_sample(labels: DataFrame, docs: DataFrame, most: int) -> DataFrame:

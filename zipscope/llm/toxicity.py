@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from zipscope.llm.linear import Rows, fit_logistic, sigmoid
-from zipscope.llm.tables import labelled_sample, stored
+from zipscope.llm.tables import Shared, labelled_sample, stored
 from zipscope.llm.words import Words, byte_grams, chunks
 
 #: Categories in the chain's order: the label column and the value that counts as positive.
@@ -77,7 +78,6 @@ def predict(words: Words, place: np.ndarray, models: list[tuple[np.ndarray, np.n
 
 def train(docs: DataFrame, labels: DataFrame, chain: tuple = CHAIN, most: int = LABELLED) -> tuple[np.ndarray, list] | None:
     """Fit the chain on up to ``most`` documents with all labels, for :func:`predict`; None without any."""
-    context = docs.sparkSession.sparkContext
     labels = labels.dropna(subset=["doc_id", *(c for c, _ in chain)]).select("doc_id", *((F.col(c) == v).cast("double").alias(f"y{k}") for k, (c, v) in enumerate(chain)))
     sample = labelled_sample(labels, docs, most).select(F.col("doc_id").cast("long").alias("doc_id"), F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"), *(f"y{k}" for k in range(len(chain))), "text")
     totals = sample.agg(F.count("*"), *(F.sum(f"y{k}") for k in range(len(chain)))).first()
@@ -94,7 +94,7 @@ def train(docs: DataFrame, labels: DataFrame, chain: tuple = CHAIN, most: int =
     place = np.full(BUCKETS, -1)
     place[sorted(kept)] = np.arange(len(kept))
 
-    shared = context.broadcast(place)
+    shared = Shared(docs, place)
     n, width = len(chain), len(kept)
     rows = sample.mapInArrow(lambda it: _pick(it, shared), ", ".join(["doc_id long, fold long", *(f"y{k} double" for k in range(n)), "columns binary"]))
     fitted = rows.repartition(1).sortWithinPartitions("doc_id").mapInArrow(lambda it: _fit(it, n, width), "category int, weights binary, extra binary").collect()
@@ -120,21 +120,25 @@ def _fit(batches: Iterable[pa.RecordBatch], n: int, width: int) -> Iterator[pa.R
             earlier = np.column_stack([earlier, unseen])
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, chain: tuple = CHAIN, least: float = 0.5) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, chain: tuple = CHAIN, least: float = 0.5, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, <category>_score ..., rejected`` for every document of ``(doc_id, text)``.
 
     ``labels`` has ``doc_id`` and a column for each category of the chain; rows with a null are not
     learned from. ``rejected`` is true if the last category's probability is ``least`` or more. Null and
-    empty texts, and all texts if there are no labels, score 0.
+    empty texts, and all texts if there are no labels, score 0. Columns named in ``carry`` stay with their
+    rows, others are ignored. Repeated rows and rows without an id are scored like others.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, chain))
+    model = Shared(docs, train(docs, labels, chain))
     names = [f"{c}_score" for c, _ in chain]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, words in chunks(batch["text"]):
                 p = predict(words, *model.value) * (np.diff(words.offsets) > 0) if model.value else np.zeros((len(names), b - a))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], *map(pa.array, p), pa.array(p[-1] >= least)], ["doc_id", *names, "rejected"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], *map(pa.array, p), pa.array(p[-1] >= least), *(batch[c][a:b] for c in carry)],
+                                                 ["doc_id", *names, "rejected", *carry])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(score, ", ".join(["doc_id long", *(f"{c} double" for c in names), "rejected boolean"])))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *(c for c in carry if c != "text"))
+    out = StructType([StructField("doc_id", LongType()), *(StructField(c, DoubleType()) for c in names), StructField("rejected", BooleanType()),
+                      *(StructField(c, rows.schema[c].dataType) for c in carry)])
+    return rows.mapInArrow(score, out)
