@@ -6,8 +6,6 @@ returns a DataFrame. Between stages the documents are written, so a stage never
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,36 +21,46 @@ from zipscope.sources.tracker import read_table
 ALIKE = 80
 
 
-def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents whose ids ``find`` does not return; rows without an id get one for it."""
-    docs = docs.withColumn("_key", document_key())
-    found = find(docs.withColumn("doc_id", F.col("_key")).drop("_key"))
-    return docs.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").drop("_key")
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is not among those of a table's one column.
+
+    The keys are stored first, so Spark knows their size: while they are few, they go to the documents.
+    """
+    keys = stored(keys.toDF("key"), "dropped")
+    return docs.alias("d").join(keys.alias("k"), document_key("d") == F.col("k.key"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity models don't reject."""
-    return _without(docs, lambda keyed: toxicity(keyed, read_table(spark, data_dir, "labels")).where("rejected"))
+    row = F.struct(*(c for c in docs.columns if c != "text"))
+    scored = toxicity(docs.select("doc_id", "text", row.alias("row")), read_table(spark, data_dir, "labels"), carry=("row", "text"))
+    return scored.where("NOT rejected").select("row.*", "text").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; rows that share an id are one document."""
-    docs = docs.withColumn("_key", document_key())
-    found = near_duplicates(docs.select(F.col("_key").alias("doc_id"), "text"), ALIKE)
-    return docs.dropDuplicates(["_key"]).join(found.where("NOT kept").select(F.col("doc_id").alias("_key")), "_key", "left_anti").drop("_key")
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    alike = near_duplicates(keyed, ALIKE).where("NOT kept").select("doc_id")
+    kept = _without(docs, alike)
+    repeated = stored(kept.groupBy(document_key().alias("key")).count().where("count > 1").select("key"), "repeated")
+    first = kept.alias("d").join(repeated.alias("k"), document_key("d") == F.col("k.key"), "left_semi").groupBy(document_key().alias("key"))
+    first = first.agg(F.first(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return _without(kept, repeated).unionByName(first)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that repeat earlier ones; those that hold nothing else go."""
-    row = F.struct(*(c for c in docs.columns if c != "text"), F.col("text").isNotNull().alias("had_text"))
+    row = F.struct(F.struct(*(c for c in docs.columns if c != "text")).alias("columns"), F.col("text").isNotNull().alias("had_text"))
     cut = remove_repeated_passages(docs.select("doc_id", "text", row.alias("row")), layout=True, carry=("row",))
-    return (cut.where("n_removed = 0 OR n_removed < n_words").select("row.*", F.when(F.col("row.had_text"), F.col("text")).alias("text"))
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    new = {"text": F.when(F.col("row.had_text"), F.col("text")),
+           "n_chars": F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.columns.n_chars"))}
+    return cut.where("n_removed = 0 OR n_removed < n_words").select(*(new.get(c, F.col(f"row.columns.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return _without(docs, lambda keyed: benchmark_leaks(keyed, read_table(spark, data_dir, "benchmark")))
+    leaks = benchmark_leaks(docs.select(document_key().alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return _without(docs, leaks.select("doc_id").distinct())
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
