@@ -1,8 +1,8 @@
 """Streaming jobs: market refresh, feeds, per-snapshot commentary, landing and checks.
 
-Each ``*_stream`` function takes a session, the landing folder to watch and
-a base folder for its outputs, ledgers and checkpoint, runs every file
-available now, and returns its result table.  Calling it again with the same
+Each ``*_stream`` function takes a session, the landing folders to watch and
+a base folder for its outputs, ledgers and checkpoint, applies every folder
+that is complete by now, and returns its result table.  Calling it again with the same
 base folder resumes from the checkpoint: files already done are not read
 again.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from zipscope.functions.expressions import snapshot_date_of
 from zipscope.operators import commentary as C
 from zipscope.operators import insights as I
+from zipscope.operators.filters import market_predicate
 from zipscope.operators.snapshots import validate_tracker_rows
 from zipscope.plans import landing as L
 from zipscope.plans.commentary_jobs import market_feed, store_replies, summary_text
@@ -26,9 +27,9 @@ from zipscope.plans.markets import watchlist_stats
 from zipscope.schemas import INSIGHT_LOG_SCHEMA, TRACKER_NAMES
 from zipscope.sources import files as FS
 from zipscope.sources.insight_log import read_log
+from zipscope.sources.tracker_text import parse, read_lines, stored_headers
 from zipscope.streaming.snapshots import (INSIGHT_LEDGER_SCHEMA, RefreshPaths, log_once, logged_markets,
-                                          read_or_empty, reconcile_log, refresh_batch, run_stream,
-                                          snapshot_stream, whole_files)
+                                          read_or_empty, reconcile_log, refresh_folder, run_folders)
 
 
 def _now() -> dt.datetime:
@@ -38,7 +39,7 @@ def _now() -> dt.datetime:
 def market_insight_step(paths: RefreshPaths, word: str, property_type: str, n: int, model: str,
                         client_factory: Callable[[], C.TextClient], log_path: str):
     """After a snapshot applies: one commentary on the market, logged once per file."""
-    def step(rows: DataFrame, name: str, d, batch_id: int) -> None:
+    def step(rows: DataFrame, name: str, d) -> None:
         spark = rows.sparkSession
         table = FS.read_table_as(spark, paths.table, TRACKER_NAMES)
         stats = _stats_of_table(table, property_type, n)
@@ -63,7 +64,7 @@ def _stats_of_table(table: DataFrame, property_type: str, n: int) -> DataFrame:
 
 def feed_step(paths: RefreshPaths, property_type: str, n: int, log_path: str):
     """After a snapshot applies: rewrite the whole dashboard feed from the stored table."""
-    def step(rows: DataFrame, name: str, d, batch_id: int) -> None:
+    def step(rows: DataFrame, name: str, d) -> None:
         spark = rows.sparkSession
         table = FS.read_table_as(spark, paths.table, TRACKER_NAMES)
         stats = _stats_of_table(table, property_type, n)
@@ -75,7 +76,7 @@ def feed_step(paths: RefreshPaths, property_type: str, n: int, log_path: str):
 def watchlist_insight_step(paths: RefreshPaths, watchlist: DataFrame, model: str,
                            client_factory: Callable[[], C.TextClient], log_path: str):
     """After a snapshot applies: one commentary per watched market, logged once per file."""
-    def step(rows: DataFrame, name: str, d, batch_id: int) -> None:
+    def step(rows: DataFrame, name: str, d) -> None:
         spark = rows.sparkSession
         tables = summary_text(watchlist_stats(rows, watchlist), ["market"])
         params = watchlist.select("market", "metro_word", "property_type", "window_rows")
@@ -92,10 +93,9 @@ def watchlist_insight_step(paths: RefreshPaths, watchlist: DataFrame, model: str
 
 def refresh_stream(spark: SparkSession, landing: str, schema: T.StructType, base: str,
                    state: str, word: str, steps=()) -> DataFrame:
-    """Keep the market table current as snapshot files land; return the stored table."""
+    """Keep the market table current as snapshots land, each in a folder of its own; return the stored table."""
     paths = RefreshPaths(base)
-    run_stream(snapshot_stream(spark, landing, schema),
-               refresh_batch(paths, landing, state, word, list(steps)), paths.checkpoint)
+    run_folders(spark, landing, base, refresh_folder(spark, paths, schema, state, word, list(steps)))
     return FS.read_table_as(spark, paths.table, TRACKER_NAMES)
 
 
@@ -104,13 +104,10 @@ def insight_ledger(spark: SparkSession, base: str) -> DataFrame:
     return read_or_empty(spark, RefreshPaths(base).insights, INSIGHT_LEDGER_SCHEMA)
 
 
-def land_stream(spark: SparkSession, landing: str, schema: T.StructType, base: str,
-                files_per_trigger: int = 1) -> DataFrame:
+def land_stream(spark: SparkSession, landing: str, schema: T.StructType, base: str) -> DataFrame:
     """Land raw tracker files as they arrive; each file's partition is replaced,
     so a replayed file lands once.  Returns the landed table."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        L.land_files(whole_files(batch, landing, "file_name"), f"{base}/tracker", f"{base}/manifest")
-    run_stream(snapshot_stream(spark, landing, schema, files_per_trigger), apply, f"{base}/checkpoint")
+    run_folders(spark, landing, base, lambda folder: L.land_files(spark.read.schema(schema).parquet(folder), f"{base}/tracker", f"{base}/manifest"))
     return L.read_landed(spark, f"{base}/tracker")
 
 
@@ -127,19 +124,19 @@ COUNTS_SCHEMA = T.StructType([
 
 
 def scan_count_stream(spark: SparkSession, landing: str, schema: T.StructType, base: str,
-                      state: str, word: str, files_per_trigger: int = 1) -> DataFrame:
+                      state: str, word: str) -> DataFrame:
     """Per-file scanned and matched lines as files arrive, with running totals.
 
-    Each batch replaces its files' rows in a per-file table; the running
+    Each delivery replaces its files' rows in a per-file table; the running
     total is a window over that table (one row per file) in file date order,
-    so it does not depend on how files were batched.
+    so it does not depend on the order of arrival.
     """
     path = f"{base}/file_counts"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = L.scan_match_counts(whole_files(batch, landing, "file_name"), state, word)
+    def apply(folder: str) -> None:
+        counts = L.scan_match_counts(spark.read.schema(schema).parquet(folder), state, word)
         FS.replace_partitions(counts.select("rows_scanned", "rows_matched", "file_name"), path, ["file_name"])
-    run_stream(snapshot_stream(spark, landing, schema, files_per_trigger), apply, f"{base}/checkpoint")
+    run_folders(spark, landing, base, apply)
     counts = read_or_empty(spark, path, COUNTS_SCHEMA)
     order = Window.orderBy(snapshot_date_of("file_name"), "file_name").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -161,12 +158,12 @@ def validate_stream(spark: SparkSession, landing: str, schema: T.StructType, bas
     judged on all its rows; both tables are replaced per file, so a
     replayed file counts once.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counts, quarantine, _ = validate_tracker_rows(whole_files(batch, landing, "source_file"))
+    def apply(folder: str) -> None:
+        counts, quarantine, _ = validate_tracker_rows(spark.read.schema(schema).parquet(folder))
         FS.replace_partitions(counts.select("reason", "rows", "source_file"), f"{base}/problems",
                               ["source_file"])
         FS.replace_partitions(quarantine, f"{base}/quarantine", ["source_file"])
-    run_stream(snapshot_stream(spark, landing, schema), apply, f"{base}/checkpoint")
+    run_folders(spark, landing, base, apply)
     return read_or_empty(spark, f"{base}/problems", PROBLEM_SCHEMA).select("source_file", "reason", "rows")
 
 
@@ -191,3 +188,47 @@ def latest_insight_stream(spark: SparkSession, log_landing: str, base: str) -> D
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(out)
+
+
+REFRESH_SCHEMA = T.StructType([
+    T.StructField("rows_scanned", T.LongType()),
+    T.StructField("rows_matched", T.LongType()),
+    T.StructField("first_period", T.DateType()),
+    T.StructField("last_period", T.DateType()),
+    T.StructField("zips", T.LongType()),
+    T.StructField("insight_id", T.LongType()),
+    T.StructField("snapshot_date", T.DateType()),
+])
+
+
+def raw_refresh_stream(spark: SparkSession, landing: str, base: str, log_path: str, state: str, word: str, property_type: str,
+                       n: int, model: str, client_factory: Callable[[], C.TextClient]) -> DataFrame:
+    """The weekly chain over raw tracker files: parse, replace the stored market table, log one insight.
+
+    A snapshot is a folder of plain or gzip text files whose path holds its date; they may split it in any
+    way, each with a header. Files that lack a required column are left out, and a snapshot without a data
+    line in the others changes nothing. Returns a row for each applied snapshot: lines scanned and matched,
+    the periods and ZIPs of its market, and the id of its log entry, NULL where no ZIP matched.
+    """
+    paths, report = RefreshPaths(base), f"{base}/snapshots"
+    comment = market_insight_step(paths, word, property_type, n, model, client_factory, log_path)
+
+    def apply(folder: str) -> None:
+        text = read_lines(spark, folder)
+        header = stored_headers(text)
+        scanned = header.filter("accepted").agg(F.sum("data_lines")).first()[0]
+        if not scanned:
+            return
+        FS.replace_table(parse(text, header).filter(market_predicate(state, word)).select(*TRACKER_NAMES), paths.table)
+        table = FS.read_table_as(spark, paths.table, TRACKER_NAMES)
+        day = spark.range(1).select(snapshot_date_of(F.lit(folder))).first()[0]
+        comment(table, day.isoformat(), day)
+        entry = insight_ledger(spark, base).filter(F.col("source_file") == day.isoformat()).agg(F.max("id")).first()[0]
+        figures = table.agg(F.lit(scanned).cast("long").alias("rows_scanned"), F.count("*").alias("rows_matched"), F.min("PERIOD_BEGIN").alias("first_period"),
+                            F.max("PERIOD_BEGIN").alias("last_period"))
+        zips = _stats_of_table(table, property_type, n).count()
+        FS.replace_partitions(figures.select("*", F.lit(zips).cast("long").alias("zips"), F.lit(entry).cast("long").alias("insight_id"),
+                                             F.lit(day).alias("snapshot_date")), report, ["snapshot_date"])
+
+    run_folders(spark, landing, base, apply)
+    return read_or_empty(spark, report, REFRESH_SCHEMA).select("snapshot_date", *REFRESH_SCHEMA.fieldNames()[:-1])

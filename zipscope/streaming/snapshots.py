@@ -1,11 +1,11 @@
-"""Structured Streaming over landed snapshot files.
+"""Structured Streaming over landed folders.
 
-Snapshot files land in a folder, one file per snapshot.  A file stream with
-``maxFilesPerTrigger`` reads them in arrival order, and ``foreachBatch``
-applies each batch with ordinary batch writes.  Every write is idempotent
-per file or per batch, and every side effect is recorded in a small ledger
-table beside the output, so a replayed batch or a restart from the
-checkpoint writes nothing twice:
+Every delivery lands in a folder of its own, in one file or many, and is complete once the folder holds
+a marker file, as Spark's own writers leave one. A file stream only notes which folders have received
+files; it reads none of their rows. A folder is applied once, when it is complete, so a snapshot that
+lands over hours or over several runs is never applied, or commented on, in part. What was applied stands
+in a small ledger, and every write is idempotent per folder, so a replayed batch or a restart from the
+checkpoint writes nothing twice and opens no applied file again:
 
 * the refresh ledger (one row per applied file) decides which snapshot is
   current: a file applies only when its date is later than every applied
@@ -35,7 +35,6 @@ from zipscope.sources.tracker import tracker_columns
 APPLIED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("snapshot_date", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 INSIGHT_LEDGER_SCHEMA = T.StructType([
@@ -48,28 +47,56 @@ INSIGHT_LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def snapshot_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                    files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of rows, oldest files first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+FOLDER_SCHEMA = T.StructType([
+    T.StructField("folder", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+#: What a stream of files knows of each; their content is never asked for.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+#: The file that says that a folder is complete.
+MARKER = "_SUCCESS"
+
+
+def is_complete(spark: SparkSession, folder: str, marker: str = MARKER) -> bool:
+    """Whether a landed folder holds the marker file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder, marker)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
 
+def apply_complete(spark: SparkSession, base: str, apply: Callable[[str], None], marker: str = MARKER) -> None:
+    """Apply each complete folder that isn't applied yet, in the order in which they began to arrive."""
+    arrived = (read_or_empty(spark, f"{base}/arrived_folders", FOLDER_SCHEMA).groupBy("folder").agg(F.min("arrived_at").alias("at"))
+               .join(read_or_empty(spark, f"{base}/applied_folders", FOLDER_SCHEMA), "folder", "left_anti").orderBy("at", "folder"))
+    for folder, at in arrived.collect():
+        if is_complete(spark, folder, marker):
+            apply(folder)
+            spark.createDataFrame([(folder, at)], FOLDER_SCHEMA).write.mode("append").parquet(f"{base}/applied_folders")
 
-def whole_files(batch: DataFrame, landing: str, key: str) -> DataFrame:
-    """Every landed row of the snapshot files that a batch has rows of.
 
-    A snapshot stored as several part files reaches the stream in several
-    batches.  Each of them is applied with all parts landed by then, so the
-    last one leaves the snapshot whole.
+def note_arrivals(base: str, apply: Callable[[str], None], marker: str = MARKER) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of a folder stream: write down the folders of new files, then apply the complete ones."""
+    def batch_of_files(batch: DataFrame, batch_id: int) -> None:
+        folders = batch.groupBy(F.regexp_extract("path", "^(.*)/", 1).alias("folder")).agg(F.min("modificationTime").alias("arrived_at"))
+        folders.write.mode("append").parquet(f"{base}/arrived_folders")
+        apply_complete(batch.sparkSession, base, apply, marker)
+    return batch_of_files
+
+
+def run_folders(spark: SparkSession, landing: str, base: str, apply: Callable[[str], None], marker: str = MARKER) -> None:
+    """Apply every folder under ``landing`` (a path or pattern) that is complete by now, each once and over all runs.
+
+    A folder whose marker came after its last file is found by the look that ends each run.
     """
-    names = [r[0] for r in batch.select(key).distinct().collect()]
-    return batch.sparkSession.read.schema(batch.schema).parquet(landing).filter(F.col(key).isin(names))
+    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).load(landing).select("path", "modificationTime")
+    run_stream(files, note_arrivals(base, apply, marker), f"{base}/checkpoint")
+    apply_complete(spark, base, apply, marker)
 
 
 @dataclass
 class RefreshPaths:
-    """Where a refresh keeps its table, ledgers and checkpoint."""
+    """Where a refresh keeps its table and ledgers."""
 
     base: str
 
@@ -81,10 +108,6 @@ class RefreshPaths:
     def applied(self) -> str:
         return f"{self.base}/applied_files"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.base}/checkpoint"
-
     @property
     def insights(self) -> str:
         return f"{self.base}/insight_ledger"
@@ -98,14 +121,13 @@ class RefreshPaths:
         return f"{self.base}/feed_csv"
 
 
-def files_to_apply(batch: DataFrame, applied: DataFrame) -> list[tuple[str, dt.date]]:
-    """The batch's files that become current, in date order.
+def files_to_apply(landed: DataFrame, applied: DataFrame) -> list[tuple[str, dt.date]]:
+    """The snapshot files of a folder that become current, in date order.
 
-    One row per file in the batch (bounded by ``maxFilesPerTrigger``).  A
-    file applies when it has rows and is dated after every applied file and
-    every earlier file of this batch; the current one applies again.
+    A file applies when it has rows and is dated after every applied file and
+    every earlier file of the folder; the current one applies again.
     """
-    files = (batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    files = (landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
              .select("source_file", snapshot_date_of("source_file").alias("d"), "rows")
              .filter((F.col("rows") > 0) & F.col("d").isNotNull())
              .collect())
@@ -120,31 +142,29 @@ def files_to_apply(batch: DataFrame, applied: DataFrame) -> list[tuple[str, dt.d
     return out
 
 
-AfterApply = Callable[[DataFrame, str, dt.date, int], None]
+AfterApply = Callable[[DataFrame, str, dt.date], None]
 
 
-def refresh_batch(paths: RefreshPaths, landing: str, state: str, word: str,
-                  after_apply: list[AfterApply] = ()) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of a market refresh.
+def refresh_folder(spark: SparkSession, paths: RefreshPaths, schema: T.StructType, state: str, word: str,
+                   after_apply: list[AfterApply] = ()) -> Callable[[str], None]:
+    """What a market refresh does with each complete folder of snapshot rows.
 
-    For each file that becomes current: replace the stored market table
+    For each file in it that becomes current: replace the stored market table
     with its market rows, run the ``after_apply`` steps (each idempotent
-    per file), then record the file as applied.  A replayed batch of the
+    per file), then record the file as applied.  Doing this again for the
     current file leaves the same table, and older files do nothing.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def apply(folder: str) -> None:
         applied = read_or_empty(spark, paths.applied, APPLIED_SCHEMA)
         done = {r[0] for r in applied.select("source_file").collect()}
-        batch = whole_files(batch, landing, "source_file")
-        for name, d in files_to_apply(batch, applied):
-            rows = batch.filter(F.col("source_file") == name)
+        landed = spark.read.schema(schema).parquet(folder)
+        for name, d in files_to_apply(landed, applied):
+            rows = landed.filter(F.col("source_file") == name)
             FS.replace_table(tracker_columns(filter_market(rows, state, word)), paths.table)
             for step in after_apply:
-                step(rows, name, d, batch_id)
+                step(rows, name, d)
             if name not in done:
-                (spark.createDataFrame([(name, d, int(batch_id))], APPLIED_SCHEMA)
-                 .write.mode("append").parquet(paths.applied))
+                spark.createDataFrame([(name, d)], APPLIED_SCHEMA).write.mode("append").parquet(paths.applied)
     return apply
 
 
