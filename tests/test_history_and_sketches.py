@@ -165,6 +165,8 @@ def test_market_monthly_activity(spark, data_dir):
         m = t[(t.STATE_CODE == w.state_code) & t.PARENT_METRO_REGION.notna()
               & t.PARENT_METRO_REGION.fillna("").str.lower().str.contains(w.metro_word.lower(), regex=False)
               & (t.PROPERTY_TYPE == w.property_type) & t.REGION.notna() & t.PERIOD_BEGIN.notna()]
+        # Of several rows for one ZIP and month, the highest price counts, then the most sales and inventory.
+        m = m.sort_values(["MEDIAN_SALE_PRICE", "HOMES_SOLD", "INVENTORY"], ascending=False, na_position="last").drop_duplicates(["REGION", "PERIOD_BEGIN"])
         for month, g in m.groupby("PERIOD_BEGIN"):
             prices = sorted(v for v in g.MEDIAN_SALE_PRICE if v == v and v is not None)
             expected[(w.market, month)] = (g.REGION.nunique(), g.HOMES_SOLD.sum(min_count=1),
@@ -175,7 +177,7 @@ def test_market_monthly_activity(spark, data_dir):
         r = got[k]
         assert r.zips == zips
         for a, b in ((r.homes_sold, sold), (r.inventory, inv)):
-            assert (a is None and b != b) or math.isclose(a, b, rel_tol=1e-9)
+            assert b != b if a is None else math.isclose(a, b, rel_tol=1e-9)
         if prices:
             ranks = [i + 1 for i, v in enumerate(prices) if v == r.median_zip_price]
             assert ranks and any(abs(rk - 0.5 * len(prices)) <= max(1, 0.01 * len(prices)) for rk in ranks)

@@ -14,10 +14,12 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zipscope.sources.files import read_or_empty
+
 # What is asked of the model.  The values, in order: rows per ZIP, ZIP codes,
 # metro word, property type, summary table.
 PROMPT_TEMPLATE = (
@@ -74,6 +76,7 @@ class ChatHttpClient:
             reply = json.loads(resp.read().decode("utf-8"))
         if "error" in reply:
             raise RuntimeError(f"model error: {reply['error']}")
+        self.answered_by = reply.get("model", model)
         return reply["message"]["content"]
 
 
@@ -86,6 +89,8 @@ class TableDigestClient:
     lowest price change, most sales, most inventory).
     """
 
+    answered_by = "table-digest"
+
     def generate(self, model: str, prompt: str) -> str:
         rows = _table_rows(prompt)
         if not rows:
@@ -163,6 +168,46 @@ def generate(prompt_rows: DataFrame, model: str, client_factory: Callable[[], Te
     return prompt_rows.select(F.col(key), "prompt").repartition(at_once, key).mapInPandas(call, REPLY_SCHEMA)
 
 
+WAVE_SCHEMA = "prompt string, model string, insights string, error string"
+
+
+def reply_in_waves(prompt_rows: DataFrame, model: str, client_factory: Callable[[], TextClient], path: str, wave: int = 64, at_once: int = 8) -> int:
+    """Ask for a reply to every distinct ``prompt`` that has none at ``path`` yet, and store it there; how many calls failed.
+
+    Prompts go out in waves of about ``wave``, each stored before the next, so a run that stops loses one
+    wave of replies at most, and the next run asks only for what is missing. Failed calls are stored with
+    their error and asked again by the next run. The ``model`` of a reply is the one that the client says
+    has answered.
+    """
+    spark = prompt_rows.sparkSession
+    stored = read_or_empty(spark, path, WAVE_SCHEMA).filter("error IS NULL").select("prompt")
+    missing = prompt_rows.select("prompt").distinct().join(stored, "prompt", "left_anti")
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+        for batch in batches:
+            rows = []
+            for prompt in batch["prompt"]:
+                try:
+                    text = client.generate(model, prompt)
+                    if text is None:
+                        raise ValueError("empty reply")
+                    rows.append((prompt, getattr(client, "answered_by", model), text, None))
+                except Exception as exc:
+                    rows.append((prompt, model, None, f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(rows, columns=["prompt", "model", "insights", "error"])
+
+    failed = 0
+    waves = -(-missing.count() // wave)
+    for k in range(waves):
+        part = missing.filter(F.pmod(F.xxhash64("prompt"), F.lit(waves)) == k)
+        calls = Observation(f"calls-{k}")
+        (part.repartition(at_once, "prompt").mapInPandas(call, WAVE_SCHEMA).observe(calls, F.count("error").alias("failed"))
+         .write.mode("append").parquet(path))
+        failed += calls.get["failed"]
+    return failed
+
+
 def default_client() -> TextClient:
     return TableDigestClient()
 

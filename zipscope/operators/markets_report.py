@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zipscope.functions.expressions import nan_to_null
+from zipscope.operators.windows import recency_order, window_input
 
 MOVERS_PER_SIDE = 5
 
@@ -98,13 +98,13 @@ def monthly_activity(tagged: DataFrame) -> DataFrame:
     ZIPs reporting, total homes sold and inventory, and the approximate
     median of the ZIPs' median sale prices.
 
-    ``tagged`` is tracker rows joined to their markets (with ``_w_type``);
-    a repeated row counts once.
+    ``tagged`` is tracker rows joined to their markets (with ``_w_type``).
+    Of several rows for one ZIP and month only the one that the summaries
+    would rank first counts.
     """
-    typed = tagged.filter(F.coalesce(F.col("PROPERTY_TYPE") == F.col("_w_type"), F.lit(False))
-                          & F.col("REGION").isNotNull() & F.col("PERIOD_BEGIN").isNotNull()).distinct()
-    return (typed.groupBy("market", F.col("PERIOD_BEGIN").alias("month"))
-            .agg(F.count_distinct("REGION").alias("zips"),
-                 F.sum(nan_to_null("HOMES_SOLD")).alias("homes_sold"),
-                 F.sum(nan_to_null("INVENTORY")).alias("inventory"),
-                 F.percentile_approx(nan_to_null("MEDIAN_SALE_PRICE"), 0.5, 10000).alias("median_zip_price")))
+    rows = window_input(tagged, F.col("_w_type"), ["market"])
+    first = Window.partitionBy("market", "REGION", "PERIOD_BEGIN").orderBy(*recency_order())
+    return (rows.withColumn("place", F.row_number().over(first)).filter("place = 1")
+            .groupBy("market", F.col("PERIOD_BEGIN").alias("month"))
+            .agg(F.count("*").alias("zips"), F.sum("HOMES_SOLD").alias("homes_sold"), F.sum("INVENTORY").alias("inventory"),
+                 F.percentile_approx("MEDIAN_SALE_PRICE", 0.5, 10000).alias("median_zip_price")))
