@@ -185,16 +185,6 @@ def test_market_monthly_activity(spark, data_dir):
             assert r.median_zip_price is None
 
 
-def test_parameterized_sql_window_equals_dataframe_window(spark, data_dir):
-    from zipscope.operators.filters import filter_market
-    from zipscope.operators.windows import last_n_rows, last_n_rows_sql, window_input
-    from zipscope.sources.tracker import newest_snapshot, read_table
-    rows = filter_market(newest_snapshot(read_table(spark, data_dir, "zip_tracker")), "FL", "Miami")
-    a = last_n_rows_sql(rows, "All Residential", 12).drop("rn")
-    b = last_n_rows(window_input(rows, "All Residential"), 12).drop("rn")
-    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
-
-
 def test_history_merge_file_by_file_equals_merge_at_once(spark, sf001):
     from pyspark.sql import functions as F
     from zipscope.plans.history import merge_files

@@ -77,35 +77,3 @@ def recent_window(df: DataFrame, n: int | str, keys: Sequence[str] = ()) -> Data
     return (last_n_rows(df, n, keys)
             .select(*keys, *WINDOW_COLUMNS)
             .orderBy(*keys, "REGION", "PERIOD_BEGIN"))
-
-
-# The last-N window as parameterized SQL over a temporary view, for callers
-# that keep their queries as SQL text.  :ptype and :n are bound at run time.
-LAST_N_ROWS_SQL = """
-SELECT REGION, PERIOD_BEGIN, MEDIAN_SALE_PRICE, HOMES_SOLD, INVENTORY, rn
-FROM (
-  SELECT REGION, PERIOD_BEGIN, MEDIAN_SALE_PRICE, HOMES_SOLD, INVENTORY,
-         row_number() OVER (PARTITION BY REGION ORDER BY PERIOD_BEGIN DESC,
-                            MEDIAN_SALE_PRICE DESC NULLS LAST, HOMES_SOLD DESC NULLS LAST,
-                            INVENTORY DESC NULLS LAST) AS rn
-  FROM {view}
-  WHERE PROPERTY_TYPE = :ptype AND REGION IS NOT NULL AND PERIOD_BEGIN IS NOT NULL
-)
-WHERE rn <= :n
-"""
-
-
-def last_n_rows_sql(df: DataFrame, property_type: str, n: int) -> DataFrame:
-    """``last_n_rows`` of one property type, written as SQL with bound parameters.
-
-    The view reads NaN as NULL before ranking, as the DataFrame version does.
-    """
-    import uuid
-    view = f"tracker_rows_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(view)
-    ranked_input = f"(SELECT REGION, PERIOD_BEGIN, PROPERTY_TYPE, " \
-                   f"CASE WHEN isnan(MEDIAN_SALE_PRICE) THEN NULL ELSE MEDIAN_SALE_PRICE END AS MEDIAN_SALE_PRICE, " \
-                   f"CASE WHEN isnan(HOMES_SOLD) THEN NULL ELSE HOMES_SOLD END AS HOMES_SOLD, " \
-                   f"CASE WHEN isnan(INVENTORY) THEN NULL ELSE INVENTORY END AS INVENTORY FROM {view})"
-    return df.sparkSession.sql(LAST_N_ROWS_SQL.format(view=ranked_input),
-                               args={"ptype": property_type, "n": n})

@@ -23,7 +23,7 @@ from zipscope.plans.markets import market_stats, watchlist_stats
 from zipscope.schemas import (DEFAULT_MODEL as MODEL, DEFAULT_PROPERTY_TYPE as TYPE,
                               DEFAULT_STATE as STATE, DEFAULT_WINDOW as N, DEFAULT_WORD as WORD,
                               SUMMARY_COLUMNS)
-from zipscope.session import run_dir
+from zipscope.session import run_dir, stored
 from zipscope.sources import files as FS
 from zipscope.sources.insight_log import append_entries, read_log
 from zipscope.sources.tracker import newest_snapshot, read_table
@@ -45,15 +45,15 @@ def store_replies(prompt_rows: DataFrame, model: str, client_factory: Callable[[
 
     The replies are written once, so the model is called once per prompt;
     every later step reads the stored table.  Without ``keep_errors`` a
-    failed call fails the job after the store, naming the failed keys.
+    failed call fails the job after the store, telling how many failed and
+    where the replies are.
     """
     C.generate(prompt_rows, model, client_factory).write.mode("overwrite").parquet(path)
     replies = prompt_rows.sparkSession.read.parquet(path)
     if not keep_errors:
-        failed = replies.filter(F.col("error").isNotNull()).select("market", "error").limit(20).collect()
+        failed, market, error = replies.filter("error IS NOT NULL").agg(F.count("*"), F.first("market"), F.first("error")).first()
         if failed:
-            detail = "; ".join(f"{r['market']}: {r['error']}" for r in failed)
-            raise GenerationError(f"model calls failed: {detail}")
+            raise GenerationError(f"{failed} model calls failed, among them that for {market}: {error}; all replies and errors are at {path}")
     return replies
 
 
@@ -179,7 +179,7 @@ def watchlist_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = market_stats(_newest(spark, data_dir), STATE, WORD, TYPE, N)
+    stats = stored(market_stats(_newest(spark, data_dir), STATE, WORD, TYPE, N), "market-stats")
     return market_feed(stats, _log(spark, data_dir), f"{run_dir(spark, 'feed')}/csv")
 
 

@@ -54,10 +54,6 @@ SUMMARY_COLUMNS: list[str] = [
     "avg_homes_sold", "avg_inventory",
 ]
 
-SNAPSHOT_COLUMNS: list[str] = [
-    "zip_code", "median_sale_price", "price_change_pct_12mo", "homes_sold", "inventory",
-]
-
 INSIGHT_LOG_SCHEMA = T.StructType([
     T.StructField("id", T.LongType(), True),
     T.StructField("generated_at", T.TimestampType(), True),
@@ -66,14 +62,6 @@ INSIGHT_LOG_SCHEMA = T.StructType([
     T.StructField("market", T.StringType(), True),
 ])
 
-WATCHLIST_SCHEMA = T.StructType([
-    T.StructField("market", T.StringType(), True),
-    T.StructField("state_code", T.StringType(), True),
-    T.StructField("metro_word", T.StringType(), True),
-    T.StructField("property_type", T.StringType(), True),
-    T.StructField("window_rows", T.IntegerType(), True),
-])
-
 # Defaults of the single-market jobs: one state, one metro word, one
 # property type and a window of the newest 12 rows per ZIP.
 DEFAULT_STATE = "FL"

@@ -77,12 +77,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export by header name and type it with ``schema``.
 
     Every column is read as text first, then selected by name and cast,
-    because a CSV schema binds by position.
+    because a CSV schema binds by position.  A missing column is an error.
     """
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     cols = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None).cast("string")
+        c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.DateType):
             cols.append(F.try_to_date(c, "yyyy-MM-dd").alias(f.name))
         elif isinstance(f.dataType, T.StringType):

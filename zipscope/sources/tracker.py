@@ -25,11 +25,6 @@ def tracker_columns(df: DataFrame, *leading: str, keep_nan: bool = False) -> Dat
     return df.select(*cols)
 
 
-def with_snapshot_date(df: DataFrame, path_col: str = "source_file",
-                       name: str = "snapshot_date") -> DataFrame:
-    return df.withColumn(name, snapshot_date_of(path_col))
-
-
 def snapshot_files(df: DataFrame, path_col: str = "source_file") -> list[tuple[str, object]]:
     """Every snapshot file named in the table with its date, newest first.
 
