@@ -2,12 +2,15 @@
 
 import random
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline as P
 from zipscope.llm.benchmark_leaks import benchmark_leaks
 from zipscope.llm.language_model import score_texts
 from zipscope.llm.repeated_passages import remove_repeated_passages
+from zipscope.llm.words import chunks
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -67,3 +70,9 @@ def test_all_stages_one_after_another(spark, sf001):
     leaks = {r.doc_id for r in benchmark_leaks(docs, items).where("score > 0.99").collect()}
     assert out.columns == [*docs.columns, "copy"] and len(kept & toxic) <= 0.1 * len(toxic) and not kept & leaks
     assert len(kept) > 0.5 * docs.count()
+
+
+def test_functions_sent_to_tasks_stay_small():
+    """Hashing words on the driver must not make every later task carry the tables used for it."""
+    next(chunks(pa.array(["some words"])))[2].hashes()
+    assert len(cloudpickle.dumps(lambda texts: [words.hashes() for *_, words in chunks(texts)])) < 100_000

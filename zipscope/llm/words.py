@@ -33,7 +33,14 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+class _Kept(dict):
+    """Tables that stay in their process: functions sent to tasks take an empty one along."""
+
+    def __reduce__(self):
+        return _Kept, ()
+
+
+_POWERS = _Kept()
 
 
 def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
