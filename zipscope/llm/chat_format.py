@@ -16,9 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A turn of a long conversation is first rendered after the first and the latest turns only, this many each.
-OPENING, LATEST = 2, 6
-
 _CONTROL = r"(?:/?s>|/?INST\])"
 _TURN = re.compile(r"<s>\[INST\](.*?)\[/INST\](.*?)</s>", re.S)
 
@@ -51,53 +48,30 @@ def _shared(a: str, b: str) -> int:
     return low
 
 
-class Renderer:
-    """Renders one conversation turn by turn, on request with turns left out between the first and the latest."""
-
-    def __init__(self, template: Callable[[list[dict]], str], short: bool = False):
-        self.template, self.short, self.past, self.before = template, short, [], template([])
-
-    def add(self, role: str, text: str) -> dict:
-        def after(said: str) -> str:
-            return self.template([*self.past, {"role": role, "text": said}])
-
-        whole, a, b = after(text), after("a"), after("b")
-        same = _shared(self.before, whole)
-        start = _shared(a, b)
+def render_turns(turns: list[dict], template: Callable[[list[dict]], str], reach: int | None = None) -> list[dict]:
+    """What each turn adds to the text of all turns before it, or of the latest ``reach`` of them."""
+    out, past, before = [], [], template([])
+    for turn in turns:
+        whole, a, b = (template([*past, turn | {"text": said}]) for said in (turn["text"], "a", "b"))
+        same, start = _shared(before, whole), _shared(a, b)
         end = len(whole) - (len(a) - start - 1)
-        out = {"piece": whole[same:], "text_from": max(0, start - same), "text_to": max(0, end - same), "rewrites": same < len(self.before)}
-        self.past.append({"role": role, "text": text})
-        if self.short and len(self.past) > OPENING + LATEST:
-            del self.past[OPENING]
-            self.before = self.template(self.past)
+        out.append({"piece": whole[same:], "text_from": max(0, start - same), "text_to": max(0, end - same), "rewrites": same < len(before)})
+        past.append(turn)
+        if reach is not None and len(past) > reach:
+            del past[0]
+            before = template(past)
         else:
-            self.before = whole
-        return out
+            before = whole
+    return out
 
 
-def render_turns(turns: list[dict], template: Callable[[list[dict]], str]) -> list[dict]:
-    """What each turn adds. Turns are left out ahead of it only where the result is that of the whole conversation."""
-    def pieces(short: bool) -> list[dict]:
-        renderer = Renderer(template, short)
-        return [renderer.add(t["role"], t["text"]) for t in turns]
-
-    if len(turns) > OPENING + LATEST:
-        try:
-            out = pieces(True)
-            if template([]) + "".join(p["piece"] for p in out) == template(turns) and not any(p["rewrites"] for p in out):
-                return out
-        except Exception:
-            pass  # a template may refuse a conversation with turns left out
-    return pieces(False)
-
-
-def _render(batches: Iterable[pa.RecordBatch], template: Callable[[list[dict]], str]) -> Iterator[pa.RecordBatch]:
+def _render(batches: Iterable[pa.RecordBatch], template: Callable[[list[dict]], str], reach: int | None) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("piece", pa.string()), ("text_from", pa.int64()), ("text_to", pa.int64()), ("rewrites", pa.bool_())])
     rows: list[dict] = []
 
     def result() -> list[dict]:
         turns = [{"role": r["role"] or "", "text": r["text"] or ""} for r in rows]
-        return [{"conv_id": r["conv_id"], "turn": r["turn"], "role": t["role"]} | p for r, t, p in zip(rows, turns, render_turns(turns, template))]
+        return [{"conv_id": r["conv_id"], "turn": r["turn"], "role": t["role"]} | p for r, t, p in zip(rows, turns, render_turns(turns, template, reach))]
 
     for batch in batches:
         out = []
@@ -111,20 +85,23 @@ def _render(batches: Iterable[pa.RecordBatch], template: Callable[[list[dict]],
         yield pa.RecordBatch.from_pylist(result(), schema)
 
 
-def format_conversations(rows: DataFrame, template: Callable[[list[dict]], str] = tagged_turns) -> DataFrame:
+def format_conversations(rows: DataFrame, template: Callable[[list[dict]], str] = tagged_turns, reach: int | None = None) -> DataFrame:
     """``conv_id, turn, role, piece, text_from, text_to, rewrites`` for every row of ``(conv_id, turn, role, text)``.
 
     The pieces of a conversation joined in order are its formatted text; they come in that order
     within a partition. ``text_from`` and ``text_to`` bound the turn's own text in its piece. Where
     ``rewrites`` is true, the template changed earlier output and pieces don't add up. Null roles and
     texts are empty. Rows go by turn, null first, ties by role and text; repeated rows are turns of
-    their own, and rows without ``conv_id`` form one conversation. Long conversations take time in
-    proportion, or by the square of their turns if the template looks at more than the first and latest turns.
+    their own, and rows without ``conv_id`` form one conversation.
+
+    Every turn is rendered after all turns before it, so a template that rewrites history at any turn
+    is found, and a conversation takes time by the square of its length. For a template known to look
+    at no more than ``reach`` turns before the newest, older ones are left out and time grows in proportion.
     """
     order = ["conv_id", "turn", "role", "text"]
     rows = rows.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
     return (rows.repartition("conv_id").sortWithinPartitions(*order)
-            .mapInArrow(lambda it: _render(it, template), "conv_id long, turn long, role string, piece string, text_from long, text_to long, rewrites boolean"))
+            .mapInArrow(lambda it: _render(it, template, reach), "conv_id long, turn long, role string, piece string, text_from long, text_to long, rewrites boolean"))
 
 
 def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations and return digests read back from the formatted text."""
-    return chat_format.conversation_digests(chat_format.format_conversations(conversations))
+    # The default template renders each turn alone, so turns further back than a usual conversation may go.
+    return chat_format.conversation_digests(chat_format.format_conversations(conversations, reach=8))
 
 
 def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:

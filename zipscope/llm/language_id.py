@@ -18,7 +18,7 @@ from zipscope.llm.linear import sigmoid
 from zipscope.llm.tables import labelled_sample
 from zipscope.llm.words import Words, byte_grams, chunks
 
-#: Labelled documents that the models are fitted on, at most.
+#: Labelled documents that the models are fitted on, at most. Half of them are drawn evenly from all languages.
 LABELLED = 5_000
 GRAM, BUCKETS = 3, 4096
 #: Texts whose language is this probable or less are marked as ambiguous.
@@ -54,7 +54,7 @@ def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, most: int = LABELLED, steps: int = 200) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The languages, their codewords and the models' weights, from up to ``most`` documents of ``(doc_id, text, lang)``."""
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL")
-    rows = labelled_sample(known.select("doc_id", "lang"), known, most).mapInArrow(_profile, "lang string, profile binary").toPandas()
+    rows = labelled_sample(known.select("doc_id", "lang"), known, most, "lang").mapInArrow(_profile, "lang string, profile binary").toPandas()
     languages = sorted(set(rows["lang"]))
     if not languages:
         return [], np.zeros((0, 1)), np.zeros((BUCKETS + 1, 1))

@@ -183,7 +183,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     training = training.select("text")
     vocabulary = stored(training.mapInArrow(_count, "token long, spelled int, n long").groupBy("token").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled")), "vocabulary")
-    top = vocabulary.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
+    # Fetched straight away, each task would send as many; written first, they are cut to their number.
+    top = stored(vocabulary.orderBy(F.desc("n"), "token").limit(FREQUENT), "frequent").toPandas().sort_values(["n", "token"], ascending=[False, True], ignore_index=True)
     by_class = vocabulary.groupBy("spelled").agg(F.sum("n").alias("n"), F.count("*").alias("tokens")).toPandas()
     total, size = int(by_class["n"].sum()), int(by_class["tokens"].sum())
 

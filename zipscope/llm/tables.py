@@ -7,7 +7,7 @@ import zlib
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipscope.session import run_dir
@@ -69,10 +69,19 @@ def document_key(table: str = ""):
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64(text), 2)))
 
 
-def labelled_sample(labels: DataFrame, docs: DataFrame, most: int) -> DataFrame:
+def labelled_sample(labels: DataFrame, docs: DataFrame, most: int, by: str | None = None) -> DataFrame:
     """Up to ``most`` labelled documents, picked by a hash of ``doc_id``, with their texts.
 
-    The picked rows of ``labels`` are few by construction and go to the texts, not the other way.
+    With ``by``, half of them are shared out evenly among that column's values first, so rare ones
+    are there at any size of the table. The picked rows of ``labels`` are few by construction and go
+    to the texts, not the other way.
     """
-    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    picked = labels.orderBy(*order).limit(most)
+    if by:
+        share = max(1, min(1000, most // (2 * max(1, labels.select(by).distinct().count()))))
+        place = F.row_number().over(Window.partitionBy(by).orderBy(*order))
+        even = labels.withColumn("place", place).where(F.col("place") <= share).select(*labels.columns, F.lit(0).alias("later"))
+        picked = (even.unionByName(picked.withColumn("later", F.lit(1))).groupBy(*labels.columns).agg(F.min("later").alias("later"))
+                  .orderBy("later", *order).limit(most).drop("later"))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")

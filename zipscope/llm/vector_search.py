@@ -20,6 +20,8 @@ from zipscope.llm.tables import stored
 PIVOTS = 32
 #: Vectors of a packed block, and queries that meet a block at once.
 BLOCK, QUERIES = 2048, 8192
+#: Vectors, about, that one task searches for one group of queries.
+SHARE = 16_384
 
 
 def grid_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
@@ -100,11 +102,14 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     for i, row in enumerate(chosen):
         pivots[i, : len(row.vector)] = row.vector
     packed = "block int, ids binary, vectors binary, table binary"
-    groups = -(-queries.count() // QUERIES) or 1
+    groups, shares = -(-queries.count() // QUERIES) or 1, -(-vectors.count() // SHARE) or 1
     asked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")).repartition("block").sortWithinPartitions("block")
              .mapInArrow(lambda it: _pack(it, pivots, QUERIES), packed).toDF("block", "q_ids", "q_vectors", "q_table"))
-    blocks = vectors.withColumn("block", F.lit(0)).mapInArrow(lambda it: _pack(it, pivots, BLOCK), packed)
-    pairs = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).repartition("block", F.xxhash64("ids")).join(asked, "block")
+    asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    blocks = (vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(shares)).cast("int")).repartition("block").sortWithinPartitions("block")
+              .mapInArrow(lambda it: _pack(it, pivots, BLOCK), packed).withColumnRenamed("block", "share")
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+    pairs = blocks.join(asked, ["block", "share"])
     found = pairs.mapInArrow(lambda it: _search(it, width, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
