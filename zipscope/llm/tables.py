@@ -79,9 +79,13 @@ def labelled_sample(labels: DataFrame, docs: DataFrame, most: int, by: str | Non
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     picked = labels.orderBy(*order).limit(most)
     if by:
-        share = max(1, min(1000, most // (2 * max(1, labels.select(by).distinct().count()))))
+        sizes = labels.groupBy(by).agg(F.count("*").alias("size"))
+        share = max(1, most // (2 * max(1, sizes.count())))
+        # Some twice the share of each value pass the scan, however many rows have it, so no task ranks many.
+        drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) * F.col("size") < (2 * share + 100) * float(1 << 30)
         place = F.row_number().over(Window.partitionBy(by).orderBy(*order))
-        even = labels.withColumn("place", place).where(F.col("place") <= share).select(*labels.columns, F.lit(0).alias("later"))
+        even = (labels.join(sizes, by).where(drawn).withColumn("place", place)
+                .where(F.col("place") <= share).select(*labels.columns, F.lit(0).alias("later")))
         picked = (even.unionByName(picked.withColumn("later", F.lit(1))).groupBy(*labels.columns).agg(F.min("later").alias("later"))
                   .orderBy("later", *order).limit(most).drop("later"))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
