@@ -76,16 +76,18 @@ def labelled_sample(labels: DataFrame, docs: DataFrame, most: int, by: str | Non
     are there at any size of the table. The picked rows of ``labels`` are few by construction and go
     to the texts, not the other way.
     """
+    def drawn(n: int, size):
+        """Some twice ``n`` of ``size`` rows pass, however many there are, so no task sorts many."""
+        return F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) * size < (2 * n + 100) * float(1 << 30)
+
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    picked = labels.orderBy(*order).limit(most)
+    picked = labels.where(drawn(most, F.lit(labels.count()))).orderBy(*order).limit(most) if by else labels.orderBy(*order).limit(most)
     if by:
         # A sample of ``most`` rows holds as many values at most, so this table is bounded by it.
         sizes = labels.groupBy(by).agg(F.count("*").alias("size")).orderBy(F.desc("size"), by).limit(most)
         share = max(1, most // (2 * max(1, sizes.count())))
-        # Some twice the share of each value pass the scan, however many rows have it, so no task ranks many.
-        drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) * F.col("size") < (2 * share + 100) * float(1 << 30)
         place = F.row_number().over(Window.partitionBy(by).orderBy(*order))
-        even = (labels.join(F.broadcast(sizes), by).where(drawn).withColumn("place", place)
+        even = (labels.join(F.broadcast(sizes), by).where(drawn(share, F.col("size"))).withColumn("place", place)
                 .where(F.col("place") <= share).select(*labels.columns, F.lit(0).alias("later")))
         picked = (even.unionByName(picked.withColumn("later", F.lit(1))).groupBy(*labels.columns).agg(F.min("later").alias("later"))
                   .orderBy("later", *order).limit(most).drop("later"))
