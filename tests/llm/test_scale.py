@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from zipscope.llm import language_model, vector_search
@@ -52,6 +53,23 @@ def test_vectors_are_searched_in_many_tasks(spark, monkeypatch):
             spark.conf.set(k, v)
 
 
+def test_packed_vectors_are_small_and_never_gathered_on_the_driver(spark):
+    vectors = spark.range(3000).selectExpr("id AS vec_id", "transform(sequence(1, 64), i -> CAST(hash(id, i) % 900 AS DOUBLE)) AS vector")
+    found = top_matches(vectors, vectors.where("vec_id % 50 = 0"))
+    assert found.count() == 300 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    batch = pa.RecordBatch.from_pydict({"block": [0] * 100, "vec_id": range(100), "vector": [[900.0] * 64] * 100})
+    rows = list(vector_search._pack([batch], 64, 100))
+    assert len(rows) == 1 and rows[0].nbytes < 100 * 140
+
+
+def test_numbers_of_any_size_are_packed_whole():
+    for top in (32_767, 32_768, 2.0**31, 2.0**52):
+        batch = pa.RecordBatch.from_pydict({"block": [0, 0], "vec_id": [5, 6], "vector": [[top, -1.0], [-top]]})
+        row = next(vector_search._pack([batch], 2, 9))
+        ids, x = vector_search._unpack(row["ids"][0].as_buffer(), row["vectors"][0].as_buffer(), 2)
+        assert ids.tolist() == [5, 6] and x.tolist() == [[top, -1.0], [-top, 0.0]]
+
+
 def test_rare_languages_are_among_the_labelled_documents(spark):
     rows = [(i, "x", "rare" if i % 1000 == 7 else ("one", "two")[i % 2]) for i in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

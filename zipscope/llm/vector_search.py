@@ -1,9 +1,10 @@
 """Exact top-k search by inner product with a pivot table.
 
-Every vector's distances to a set of pivots are computed once. By the triangle inequality the
-largest difference between two vectors' rows of that table is a lower bound of their distance, and
+A block of vectors has a table of their distances to a set of pivots. By the triangle inequality the
+largest difference between two vectors' rows of such tables is a lower bound of their distance, and
 with both lengths known it bounds their inner product from above. A query looks at candidates in
-the order of that bound and stops when no later one can enter its list.
+the order of that bound until no later one can enter its list, and in further blocks only at those
+whose bound reaches the list.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from zipscope.llm.tables import stored
 
 PIVOTS = 32
 #: Vectors of a packed block, and queries that meet a block at once.
-BLOCK, QUERIES = 2048, 8192
-#: Vectors, about, that one task searches for one group of queries.
-SHARE = 16_384
+BLOCK, QUERIES = 2048, 32_768
+#: Vectors, about, that one task searches for one group of queries, until there are SHARES such parts.
+SHARE, SHARES = 16_384, 256
+#: Tasks of a search at most.
+TASKS = 2048
 
 
 def grid_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
@@ -36,16 +39,16 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0))
 
 
-def _pack(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
-    """Up to ``limit`` vectors of equal ``block`` to a row: ids, vectors and their distances to the pivots."""
-    schema = pa.schema([("block", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary()), ("table", pa.binary())])
-    width = pivots.shape[1]
+def _pack(batches: Iterable[pa.RecordBatch], width: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Up to ``limit`` vectors of equal ``block`` to a row: their ids, and their numbers in the narrowest type that holds them."""
+    schema = pa.schema([("block", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())])
 
     def packed(block: int, rows: list) -> pa.RecordBatch:
         x = np.zeros((len(rows), width))
         for i, (_, v) in enumerate(rows):
             x[i, : len(v)] = v
-        return pa.RecordBatch.from_pylist([{"block": block, "ids": np.array([r[0] for r in rows]).tobytes(), "vectors": x.tobytes(), "table": _distances(x, pivots).tobytes()}], schema)
+        kind = next((t for t in (np.int16, np.int32) if np.abs(x).max() <= np.iinfo(t).max), np.float64)
+        return pa.RecordBatch.from_pylist([{"block": block, "ids": np.array([r[0] for r in rows]).tobytes(), "vectors": x.astype(kind).tobytes()}], schema)
 
     block, rows = None, []
     for batch in batches:
@@ -59,33 +62,55 @@ def _pack(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, limit: int) ->
         yield packed(block, rows)
 
 
-def best(query: int, x: np.ndarray, row: np.ndarray, ids: np.ndarray, vectors: np.ndarray, table: np.ndarray, lengths: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The ``k`` best ``(score, id)`` of one block for one query."""
-    gap = np.abs(table - row).max(1)
+def _unpack(ids: pa.Buffer, vectors: pa.Buffer, width: int) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(ids, np.int64)
+    kind = {2: np.int16, 4: np.int32, 8: np.float64}[vectors.size // (len(ids) * width)]
+    return ids, np.frombuffer(vectors, kind).reshape(-1, width).astype(float)
+
+
+def best(query: int, x: np.ndarray, row: np.ndarray, ids: np.ndarray, vectors: np.ndarray, table: np.ndarray, lengths: np.ndarray, k: int, top: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ``k`` best ``(score, id)`` for one query among those in ``top`` and one block, whose ``table`` has a row for each pivot."""
+    gap = np.abs(table - row[:, None]).max(0)
     bound = (x @ x + lengths - gap * gap) / 2
     bound += 1e-6 * (1 + np.abs(bound) + lengths)  # rounding must not hide a candidate
-    order, at, step, top = np.argsort(-bound), 0, 64, []
-    while at < len(order) and (len(top) < k or bound[order[at]] >= top[-1][0]):
+    least = top[-1][0] if len(top) == k else -np.inf
+    # A full list rules out most candidates at once; one still to be filled starts with the most promising.
+    order, at, step = (np.argsort(-bound), 0, 64) if least == -np.inf else (np.flatnonzero(bound >= least), 0, len(ids))
+    while at < len(order) and bound[order[at]] >= least:
         part = order[at : at + step]
         part = part[ids[part] != query]
-        scores = vectors[part] @ x
-        near = np.arange(len(part)) if len(part) <= k else np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        top = sorted([*top, *((int(scores[i]), int(ids[part[i]])) for i in near)], key=lambda t: (-t[0], t[1]))[:k]
+        scores = (vectors @ x)[part] if 4 * len(part) > len(ids) else vectors[part] @ x
+        near = np.flatnonzero(scores >= least)
+        if len(near) > k:
+            near = near[scores[near] >= np.partition(scores[near], -k)[-k]]
+        if len(near):
+            top = sorted([*top, *((int(scores[i]), int(ids[part[i]])) for i in near)], key=lambda t: (-t[0], t[1]))[:k]
+            least = top[-1][0] if len(top) == k else -np.inf
         at, step = at + step, step * 2
     return top
 
 
-def _search(batches: Iterable[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
-    def arrays(ids, vectors, table):
-        return np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, width), np.frombuffer(table).reshape(len(ids) // 8, -1)
+def _search(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's best matches in the blocks that its packed row meets one after another."""
+    width, group, tops = pivots.shape[1], None, []
+
+    def result() -> pa.RecordBatch:
+        found = [(q, v, s) for q, top in zip(group[1].tolist(), tops) for s, v in top]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))], ["query_id", "vec_id", "score"])
 
     for batch in batches:
         for i in range(batch.num_rows):
-            ids, vectors, table = arrays(*(batch[c][i].as_buffer() for c in ("ids", "vectors", "table")))
-            queries, x, rows = arrays(*(batch[c][i].as_buffer() for c in ("q_ids", "q_vectors", "q_table")))
-            lengths = (vectors * vectors).sum(1)
-            found = [(int(q), v, s) for q, y, r in zip(queries, x, rows) for s, v in best(q, y, r, ids, vectors, table, lengths, k)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))], ["query_id", "vec_id", "score"])
+            ids, vectors = _unpack(batch["ids"][i].as_buffer(), batch["vectors"][i].as_buffer(), width)
+            here = batch["part"][i].as_py(), batch["share"][i].as_py()
+            if group is None or here != group[0]:
+                if group is not None:
+                    yield result()
+                queries, x = _unpack(batch["q_ids"][i].as_buffer(), batch["q_vectors"][i].as_buffer(), width)
+                group, rows, tops = (here, queries.copy()), _distances(x, pivots), [[] for _ in queries]
+            table, lengths = np.ascontiguousarray(_distances(vectors, pivots).T), (vectors * vectors).sum(1)
+            tops = [best(q, y, r, ids, vectors, table, lengths, k, top) for q, y, r, top in zip(group[1].tolist(), x, rows, tops)]
+    if group is not None:
+        yield result()
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -101,15 +126,19 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     pivots = np.zeros((max(1, len(chosen)), width))
     for i, row in enumerate(chosen):
         pivots[i, : len(row.vector)] = row.vector
-    packed = "block int, ids binary, vectors binary, table binary"
-    groups, shares = -(-queries.count() // QUERIES) or 1, -(-vectors.count() // SHARE) or 1
+    packed = "block int, ids binary, vectors binary"
+    groups, shares = -(-queries.count() // QUERIES) or 1, min(SHARES, -(-vectors.count() // SHARE)) or 1
     asked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")).repartition("block").sortWithinPartitions("block")
-             .mapInArrow(lambda it: _pack(it, pivots, QUERIES), packed).toDF("block", "q_ids", "q_vectors", "q_table"))
-    asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    blocks = (vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(shares)).cast("int")).repartition("block").sortWithinPartitions("block")
-              .mapInArrow(lambda it: _pack(it, pivots, BLOCK), packed).withColumnRenamed("block", "share")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
-    pairs = blocks.join(asked, ["block", "share"])
-    found = pairs.mapInArrow(lambda it: _search(it, width, k), "query_id long, vec_id long, score long")
+             .mapInArrow(lambda it: _pack(it, width, QUERIES), packed).toDF("block", "q_ids", "q_vectors"))
+    asked = asked.withColumn("part", F.monotonically_increasing_id()).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    blocks = (vectors.withColumn("block", F.lit(0)).mapInArrow(lambda it: _pack(it, width, BLOCK), packed)
+              .select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("block"), F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int").alias("share"), "ids", "vectors"))
+    # Spark guesses the size of packed rows from that of single ones; a wrong guess would collect all queries, once for each share, on the driver.
+    # The join keeps a share's blocks at hand and passes them to one packed row of queries after the other.
+    # Packed rows are small for the work they bring, so the number of tasks is set here, not left to the size of the data.
+    tasks = min(TASKS, 4 * groups * shares)
+    asked, blocks = (t.repartition(tasks, "block", "share") for t in (asked, blocks))
+    pairs = asked.hint("merge").join(blocks, ["block", "share"])
+    found = pairs.mapInArrow(lambda it: _search(it, pivots, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
