@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from zipscope.llm import language_model, vector_search
+from zipscope.llm import jobs, language_model, vector_search
 from zipscope.llm.chat_format import format_conversations, render_turns, tagged_turns
 from zipscope.llm.language_model import score_texts
 from zipscope.llm.tables import labelled_sample
@@ -32,6 +32,23 @@ def test_turns_out_of_a_templates_reach_change_nothing():
     assert render_turns(turns, tagged_turns) == render_turns(turns, tagged_turns, 0) == render_turns(turns, tagged_turns, 4)
 
 
+def test_every_turn_is_rendered_after_its_whole_history():
+    """A template that numbers turns and rewrites all of them once looks further back than it was said to."""
+    def numbered(messages):
+        return "".join(f"{'*' * (len(messages) > 20)}{i} {m['text']}\n" for i, m in enumerate(messages))
+
+    turns = [{"role": "user", "text": f"made up {t}"} for t in range(20)]
+    assert "".join(p["piece"] for p in render_turns(turns, numbered, 3)) == numbered(turns)
+    assert [p["rewrites"] for p in render_turns([*turns, *turns], numbered, 3)] == [t == 20 for t in range(40)]
+
+
+def test_the_conversation_job_renders_whole_histories(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs.chat_format, "format_conversations", lambda rows, *settings, **named: seen.append((settings, named)) or format_conversations(rows, *settings, **named))
+    rows = spark.createDataFrame([(1, t, "assistant", f"made up {t}") for t in range(30)], "conv_id long, turn long, role string, text string")
+    assert jobs.conversation_digests(rows).first().n_turns == 30 and seen == [((), {})]
+
+
 def test_vectors_are_searched_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARE", 50)
     monkeypatch.setattr(vector_search, "BLOCK", 20)

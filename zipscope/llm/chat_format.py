@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _CONTROL = r"(?:/?s>|/?INST\])"
+_PLAIN, _ESCAPED = (re.compile(rf"([<\[]){slashes}(?={_CONTROL})") for slashes in (r"(\\*)", r"\\(\\*)"))
 _TURN = re.compile(r"<s>\[INST\](.*?)\[/INST\](.*?)</s>", re.S)
 
 
 def escape(text: str) -> str:
     """Break up control strings with a backslash, and add one to those that have some already."""
-    return re.sub(rf"([<\[])(\\*)(?={_CONTROL})", r"\1\\\2", text)
+    return _PLAIN.sub(r"\1\\\2", text) if "<" in text or "[" in text else text
 
 
 def unescape(text: str) -> str:
-    return re.sub(rf"([<\[])\\(\\*)(?={_CONTROL})", r"\1\2", text)
+    return _ESCAPED.sub(r"\1\2", text)
 
 
 def tagged_turns(messages: list[dict]) -> str:
@@ -49,19 +50,22 @@ def _shared(a: str, b: str) -> int:
 
 
 def render_turns(turns: list[dict], template: Callable[[list[dict]], str], reach: int | None = None) -> list[dict]:
-    """What each turn adds to the text of all turns before it, or of the latest ``reach`` of them."""
-    out, past, before = [], [], template([])
-    for turn in turns:
-        whole, a, b = (template([*past, turn | {"text": said}]) for said in (turn["text"], "a", "b"))
+    """What each turn adds to the text of all turns before it.
+
+    Every turn is rendered after all others before it. Only to find where its text stands in its piece,
+    a template known to look no further back than ``reach`` turns is given no more of them.
+    """
+    out, before = [], template([])
+    for n, turn in enumerate(turns):
+        whole = template(turns[: n + 1])
+        near = turns[:n] if reach is None else turns[max(0, n - reach) : n]
+        a, b = (template([*near, turn | {"text": said}]) for said in "ab")
         same, start = _shared(before, whole), _shared(a, b)
         end = len(whole) - (len(a) - start - 1)
+        if len(near) < n:
+            start += len(before) - len(template(near))
         out.append({"piece": whole[same:], "text_from": max(0, start - same), "text_to": max(0, end - same), "rewrites": same < len(before)})
-        past.append(turn)
-        if reach is not None and len(past) > reach:
-            del past[0]
-            before = template(past)
-        else:
-            before = whole
+        before = whole
     return out
 
 
@@ -96,7 +100,7 @@ def format_conversations(rows: DataFrame, template: Callable[[list[dict]], str]
 
     Every turn is rendered after all turns before it, so a template that rewrites history at any turn
     is found, and a conversation takes time by the square of its length. For a template known to look
-    at no more than ``reach`` turns before the newest, older ones are left out and time grows in proportion.
+    at no more than ``reach`` turns before the newest, that takes a third of the time.
     """
     order = ["conv_id", "turn", "role", "text"]
     rows = rows.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
