@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline on small made-up documents."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -76,3 +77,14 @@ def test_functions_sent_to_tasks_stay_small():
     """Hashing words on the driver must not make every later task carry the tables used for it."""
     next(chunks(pa.array(["some words"])))[2].hashes()
     assert len(cloudpickle.dumps(lambda texts: [words.hashes() for *_, words in chunks(texts)])) < 100_000
+
+
+def test_large_batches_need_little_working_memory():
+    texts = pa.array([" ".join(prose(1))] * 10_000)
+    tracemalloc.start()
+    try:
+        for *_, words in chunks(texts):
+            words.hashes()
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()

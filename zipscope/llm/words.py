@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes handled at once; the working arrays take about 40 times as much memory.
-CHUNK_BYTES = 2_000_000
+#: Text bytes handled at once; the working arrays take about 40 times as much memory, and a worker keeps much of it for later tasks.
+CHUNK_BYTES = 500_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -82,7 +82,7 @@ class Words:
         """A 64-bit hash of each word's bytes, with A-Z lower-cased on request."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
-        size = 1 << max(21, int(len(self.data)).bit_length())
+        size = 1 << max(CHUNK_BYTES.bit_length(), len(self.data).bit_length())
         powers, inverses = _power_table(size)
         values = _BYTE_VALUES[_LOWER[self.data] if lower else self.data]
         values *= powers[: len(values)]
