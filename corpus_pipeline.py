@@ -57,17 +57,16 @@ def _leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that repeat earlier ones; those that hold nothing else go.
 
-    Documents with a passage of a benchmark item stay as they are: cut out of a second copy, the item
-    would no longer be found there, and what surrounds it would stay in the corpus.
+    A document with a passage of a benchmark item goes too if it repeats anything: with the item cut out,
+    the leak would no longer be found, and what surrounds it would stay in the corpus.
     """
     leaked = stored(_leaked(spark, docs, data_dir).toDF("key"), "leaked").alias("k")
     row = F.struct(F.struct(*(c for c in docs.columns if c != "text")).alias("columns"), F.col("text").isNotNull().alias("had_text"), document_key().alias("key"))
     cut = remove_repeated_passages(docs.select("doc_id", "text", row.alias("row")), layout=True, carry=("row",))
     new = {"text": F.when(F.col("row.had_text"), F.col("text")),
            "n_chars": F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.columns.n_chars"))}
-    cut = cut.where("n_removed = 0 OR n_removed < n_words").join(leaked, F.col("row.key") == F.col("k.key"), "left_anti")
-    whole = docs.alias("d").join(leaked, document_key("d") == F.col("k.key"), "left_semi")
-    return cut.select(*(new.get(c, F.col(f"row.columns.`{c}`")).alias(c) for c in docs.columns)).unionByName(whole)
+    cut = cut.where("n_removed = 0 OR n_removed < n_words").join(leaked, (F.col("row.key") == F.col("k.key")) & (F.col("n_removed") > 0), "left_anti")
+    return cut.select(*(new.get(c, F.col(f"row.columns.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -62,6 +62,17 @@ def test_columns_of_any_name_stay(spark, sf001):
     assert mixed.columns == [*docs.columns, "copy"] and all(len({r[name] for name in names}) == 1 for r in mixed.collect())
 
 
+def test_no_repeated_passage_stays_beside_a_benchmark_item(spark, sf001):
+    items = spark.read.parquet(f"{sf001}/benchmark.parquet").where("size(split(text, ' ')) > 30")
+    item, passage = items.orderBy("item_id").first().text, " ".join(prose(9, 60))
+    docs = table(spark, [(1, f"{' '.join(prose(1))} {item}"), (2, f"{' '.join(prose(2))} {item}"), (3, f"{' '.join(prose(3))} {passage}"),
+                         (4, f"{' '.join(prose(4))} {passage} {item[:-1]}"), (5, f"{' '.join(prose(5))} {passage}")])
+    cut = P.cut_repeated_passages(spark, docs, sf001)
+    assert remove_repeated_passages(cut).where("n_removed > 0").count() == 0
+    assert {r.doc_id: len(r.text.split()) for r in P.drop_benchmark_leaks(spark, cut, sf001).collect()} == {3: 160, 5: 100}
+    assert 1 in {r.doc_id for r in cut.collect()}
+
+
 def test_all_stages_one_after_another(spark, sf001):
     labels, items = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("labels", "benchmark"))
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
