@@ -1,5 +1,6 @@
 """Deliveries in parts, the packed snapshot archive and the review of claims, against plain Python versions."""
 
+import datetime as dt
 import re
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ from zipscope.operators import commentary as C
 from zipscope.plans import claim_review as CR
 from zipscope.plans import snapshot_archive as SA
 from zipscope.plans.snapshot_reports import snapshot_trend_history
+from zipscope.schemas import TRACKER_SCHEMA
 from zipscope.session import run_dir
 from zipscope.sources.insight_log import read_log
 from zipscope.sources.tracker import read_table, tracker_columns
@@ -91,6 +93,27 @@ def test_every_snapshot_can_be_rebuilt(spark, data_dir):
         SA.add_snapshot(spark, base, tracker, pd.Timestamp(days[0]).date())
 
 
+def test_adding_a_snapshot_reads_its_rows_once(spark):
+    base, read = run_dir(spark, "archive"), spark.sparkContext.accumulator(0)
+    days = [dt.date(2026, 2, 9), dt.date(2026, 2, 16), dt.date(2026, 2, 23)]
+    held = [["a", None, None], ["a", None, "b"], ["b", None, "b"]]
+    source = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRACKER_SCHEMA)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for day, regions in zip(days, held):
+        rows = spark.createDataFrame([{"REGION": r, "LAST_UPDATED": str(day), "INVENTORY": float("nan")} for r in regions], source)
+        SA.add_snapshot(spark, base, rows.mapInArrow(noted, source), day)
+    assert read.value == sum(map(len, held))
+    packed = SA.read_packed(spark, base).select("from_snapshot", "to_snapshot", "copies", "REGION", "INVENTORY").collect()
+    assert Counter(map(tuple, packed)) == Counter([
+        (days[0], days[1], 1, "a", None), (days[0], days[0], 2, None, None), (days[1], days[2], 1, None, None),
+        (days[1], days[1], 1, "b", None), (days[2], days[2], 2, "b", None)])
+
+
 def test_claims_beside_the_data_then_at_hand(spark, data_dir):
     log, files, watched = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("insight_log", "tracker_files", "market_watchlist"))
     files = files[files.file_name.isin(pd.read_parquet(f"{data_dir}/zip_tracker.parquet", columns=["source_file"]).source_file.unique())]

pack_snapshot_history: compare each new snapshot with the archive once

Symptom: Adding a weekly snapshot shuffled far more than it read: 389 MB for 0.11 GB of tracker rows.
Evidence: The new rows were grouped alone, then again with the open runs, and all of that ran twice, for the ended and for the open runs. 17 exchanges for three snapshots; the largest task held 75 MB.
Fix: Open runs and new rows meet in one grouping, written once. Runs that ended are then copied out of the written table.
Effect: at 1 GB of input CPU 670 -> 516 s, shuffle 5.00 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.99 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2488 -> 1776 s, shuffle 29.86 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 6.01 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 663 -> 521 s, shuffle 5.00 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.99 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -3,7 +3,7 @@
 Most rows of a snapshot are those of the week before. So a row is kept with the first and last date of each
 run of successive snapshots that hold it equally often, and any past snapshot can be rebuilt after its file
 is gone. Runs that reach the newest snapshot are open: only they, and the new file, are read when the next
-one is added. Ended runs are written once and stay as they are.
+one is added. Ended runs stay as they are.
 """
 
 from __future__ import annotations
@@ -34,33 +34,41 @@ def newest_packed(spark: SparkSession, base: str):
 def add_snapshot(spark: SparkSession, base: str, rows: DataFrame, day) -> None:
     """Add the tracker rows of the snapshot of ``day``, which must be later than all packed before.
 
-    Open runs and new rows meet in one grouping. A run stopped before its last step can simply run again:
-    it writes the same folders, and they count once the date is noted.
+    Open runs and new rows meet in one grouping, whose result is written once, as the open runs of ``day``; those
+    that ended before it lie among them and are then copied to a folder of their own. A run stopped before its
+    last step can simply run again: it writes the same folders, and they count once the date is noted.
     """
     last = newest_packed(spark, base)
     if last is not None and day <= last:
         raise ValueError(f"the snapshot of {day} is not later than that of {last}")
-    none = F.lit(None)
-    new = tracker_columns(rows).groupBy(*ROW_NAMES).agg(F.count("*").alias("now")).select(none.cast("date").alias("began"), none.cast("long").alias("held"), "now", *ROW_NAMES)
-    runs = read_or_empty(spark, f"{base}/open/{last}", PACKED_SCHEMA) if last else spark.createDataFrame([], PACKED_SCHEMA)
-    runs = runs.select(F.col("from_snapshot").alias("began"), F.col("copies").alias("held"), none.cast("long").alias("now"), *ROW_NAMES)
-    both = runs.unionByName(new).groupBy(*ROW_NAMES).agg(F.max("began").alias("began"), F.max("held").alias("held"), F.max("now").alias("now"))
-    goes_on = F.col("held").eqNullSafe(F.col("now"))
-    ended = both.filter(F.col("held").isNotNull() & ~goes_on).select(F.col("began").alias("from_snapshot"), F.lit(last).cast("date").alias("to_snapshot"),
-                                                                    F.col("held").alias("copies"), *ROW_NAMES)
-    still = both.filter(F.col("now").isNotNull()).select(F.when(goes_on, F.col("began")).otherwise(F.lit(day)).alias("from_snapshot"),
-                                                         F.lit(day).alias("to_snapshot"), F.col("now").alias("copies"), *ROW_NAMES)
+    new = tracker_columns(rows).select(F.lit(None).cast("date").alias("began"), F.lit(None).cast("long").alias("held"), F.lit(1).alias("now"), *ROW_NAMES)
+    runs = open_runs(spark, base, last) if last else spark.createDataFrame([], PACKED_SCHEMA)
+    runs = runs.select(F.col("from_snapshot").alias("began"), F.col("copies").alias("held"), F.lit(0).alias("now"), *ROW_NAMES)
+    both = runs.unionByName(new).groupBy(*ROW_NAMES).agg(F.max("began").alias("began"), F.max("held").alias("held"), F.sum("now").alias("now"))
+    # A row held more or less often than before ends one run and starts another, so each row is asked for both.
+    is_open, goes_on = F.col("is_open"), F.col("held").eqNullSafe(F.col("now"))
+    packed = (both.withColumn("is_open", F.explode(F.array(F.lit(False), F.lit(True))))
+              .filter(F.when(is_open, F.col("now") > 0).otherwise(F.col("held") != F.col("now")))
+              .select(F.when(is_open & ~goes_on, F.lit(day)).otherwise(F.col("began")).alias("from_snapshot"),
+                      F.when(is_open, F.lit(day)).otherwise(F.lit(last).cast("date")).alias("to_snapshot"),
+                      F.when(is_open, F.col("now")).otherwise(F.col("held")).alias("copies"), *ROW_NAMES))
+    packed.write.mode("overwrite").parquet(f"{base}/open/{day}")
+    ended = spark.read.schema(PACKED_SCHEMA).parquet(f"{base}/open/{day}").filter(F.col("to_snapshot") < F.lit(day))
     ended.write.mode("overwrite").parquet(f"{base}/ended/{day}")
-    still.write.mode("overwrite").parquet(f"{base}/open/{day}")
     spark.createDataFrame([(day,)], DATES_SCHEMA).write.mode("append").parquet(f"{base}/snapshots")
 
 
+def open_runs(spark: SparkSession, base: str, day) -> DataFrame:
+    """The runs that reach ``day``, as they were written when its snapshot was added."""
+    return spark.read.schema(PACKED_SCHEMA).parquet(f"{base}/open/{day}").filter(F.col("to_snapshot") == F.lit(day))
+
+
 def read_packed(spark: SparkSession, base: str) -> DataFrame:
     """The whole archive: the runs that ended and those still open."""
     days = sorted(r[0] for r in read_or_empty(spark, f"{base}/snapshots", DATES_SCHEMA).collect())
     if not days:
         return spark.createDataFrame([], PACKED_SCHEMA)
-    return spark.read.schema(PACKED_SCHEMA).parquet(*(f"{base}/ended/{day}" for day in days), f"{base}/open/{days[-1]}")
+    return spark.read.schema(PACKED_SCHEMA).parquet(*(f"{base}/ended/{day}" for day in days)).unionByName(open_runs(spark, base, days[-1]))
 
 
 def snapshot_of(packed: DataFrame, day) -> DataFrame:
